@@ -26,13 +26,24 @@ def write_parquet(
     ``append``. With ``partition_by`` one folder is written per value.
     """
     columns = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
-    writer_df = df.hint("rebalance", *columns) if columns else df
+    writer_df = _rebalanced(df, columns) if columns else df
     writer = writer_df.write.mode(mode)
     if columns:
         writer = writer.option("partitionOverwriteMode", "static").partitionBy(*columns)
     writer.parquet(path)
 
 
+def _rebalanced(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Cluster rows by the partition columns before a partitioned write.
+
+    Starting from the session's shuffle partition count keeps one writer per
+    core even for small tables, while adaptive execution still merges tiny
+    partitions and splits a partition value that holds many rows.
+    """
+    shuffle_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.hint("rebalance", shuffle_partitions, *columns)
+
+
 def write_new_parquet(df: DataFrame, path: str) -> None:
     """Create a table; fail without touching anything if the path exists."""
     write_parquet(df, path, mode="errorifexists")
@@ -46,7 +57,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str | Sequence[st
     """
     columns = [partition_by] if isinstance(partition_by, str) else list(partition_by)
     (
-        df.hint("rebalance", *columns)
+        _rebalanced(df, columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*columns)
