@@ -130,22 +130,26 @@ def orphan_references(raw: dict[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_rows_report(raw: dict[str, DataFrame]) -> DataFrame:
-    """Per table: rows, distinct rows, repeated rows and keys with conflicting rows."""
+    """Per table: rows, distinct rows, repeated rows and keys with conflicting rows.
+
+    One aggregation chain per table: distinct rows with their repeat counts,
+    then per key the number of different rows, then the table totals.
+    """
     rows = []
     for table, key in TABLE_KEYS.items():
         df = raw[table]
-        distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        totals = distinct.agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
-            F.count(F.lit(1)).alias("distinct_rows"),
-        )
-        conflicts = (
-            distinct.groupBy(*key)
-            .count()
-            .agg(F.count(F.when(F.col("count") > 1, True)).alias("conflicting_keys"))
+        per_key = (
+            df.groupBy(*df.columns)
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy(*key)
+            .agg(F.count(F.lit(1)).alias("_versions"), F.sum("_n").alias("_rows"))
         )
         rows.append(
-            totals.crossJoin(conflicts).select(
+            per_key.agg(
+                F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("rows"),
+                F.coalesce(F.sum("_versions"), F.lit(0)).cast("long").alias("distinct_rows"),
+                F.count(F.when(F.col("_versions") > 1, True)).alias("conflicting_keys"),
+            ).select(
                 F.lit(table).alias("table_name"), "rows", "distinct_rows",
                 (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
                 "conflicting_keys",

@@ -27,10 +27,6 @@ DEFAULT_CONF = {
     # Tables partitioned per race have thousands of folders; list them with a
     # bounded number of tasks instead of one task per folder.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-    # Let small shuffles keep one partition per core: coalescing aims at
-    # total size / parallelism, never below this floor. Large shuffles still
-    # aim at the advisory partition size.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
 }
 
 
