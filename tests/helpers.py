@@ -44,6 +44,8 @@ def _norm(value, digits: int):
         return value.replace(tzinfo=None)
     if hasattr(value, "asDict"):
         return tuple(_norm(v, digits) for v in value)
+    if isinstance(value, dict):
+        return tuple(_norm(v, digits) for v in value.values())
     return value
 
 
