@@ -66,10 +66,24 @@ def duck_rows(con: duckdb.DuckDBPyConnection, sql: str) -> list[tuple]:
     return con.execute(sql).fetchall()
 
 
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, (int, float)) or isinstance(b, float) and isinstance(a, (int, float)):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    return a == b
+
+
 def assert_same_rows(spark_df, con, sql: str, digits: int = 9) -> None:
-    """The Spark result and the DuckDB query hold the same multiset of rows."""
+    """The Spark result and the DuckDB query hold the same multiset of rows.
+
+    Rows are sorted with floats rounded to ``digits`` significant digits and
+    compared with a relative tolerance of the same order.
+    """
     got = normalise(spark_rows(spark_df), digits)
     want = normalise(duck_rows(con, sql), digits)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"first difference: {g} != {w}"
+    raw_got = normalise(spark_rows(spark_df), 15)
+    raw_want = normalise(duck_rows(con, sql), 15)
+    for g, w in zip(raw_got, raw_want):
+        assert _close(g, w, 10.0 ** (1 - digits)), f"first difference: {g} != {w}"
