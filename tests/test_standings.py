@@ -54,3 +54,23 @@ def test_youngest_winners_keeps_ties(spark):
     df = standings.youngest_winners_job(spark, data_dir("sf0.01"), k=3)
     ages = sorted(r.age_days for r in df.collect())
     assert len(ages) >= 3 and all(a <= ages[2] for a in ages)
+
+
+@pytest.mark.parametrize("name", ["sf0.1", "odd"])
+def test_dominance_matches_reference(spark, name):
+    from pitlane.plans import dominance
+
+    d = data_dir(name)
+    for job, sql in (
+        (dominance.calculated_race_results_job, dominance.CALCULATED_RACE_RESULTS_SQL),
+        (dominance.dominant_drivers_job, dominance.DOMINANT_DRIVERS_SQL),
+        (dominance.dominant_teams_job, dominance.DOMINANT_TEAMS_SQL),
+    ):
+        assert_same_rows(job(spark, d), duck(d), sql)
+
+
+def test_dominance_is_sorted(spark):
+    from pitlane.plans import dominance
+
+    avgs = [r.avg_points for r in dominance.dominant_drivers_job(spark, data_dir("sf0.1")).collect()]
+    assert avgs and avgs == sorted(avgs, reverse=True)
