@@ -55,9 +55,8 @@ def circuits_with_races(circuits: DataFrame, races: DataFrame) -> DataFrame:
 
 def races_without_circuit(races: DataFrame, circuits: DataFrame) -> DataFrame:
     """Races whose circuit is not among the circuits (anti join); NULL ids qualify."""
-    return join_on_key(races, circuits, "circuit_id", "left_anti").withColumnRenamed(
-        "name", "races_name"
-    )
+    kept = join_on_key(races, circuits, "circuit_id", "left_anti").select(*races.columns)
+    return kept.withColumnRenamed("name", "races_name")
 
 
 def _pair_sides(races: DataFrame, circuits: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitlane.functions.expressions import duration_ms
+from pitlane.operators.quantiles import exact_median
 from pitlane.plans.ingest import Tables
 from pitlane.plans.standings import race_calendar
 
@@ -31,7 +32,8 @@ def pit_crew_ranking(pit_stops: DataFrame, results: DataFrame, calendar: DataFra
     """Teams ranked per season by their median stop time (smallest first).
 
     A stop's team is that of the driver's results row in the race with the
-    smallest result id.
+    smallest result id. Medians are exact and computed over distinct stop
+    times with counts, so a busy team's season is never held in memory.
     """
     teams = (
         results.where(F.col("race_id").isNotNull() & F.col("driver_id").isNotNull())
@@ -44,10 +46,9 @@ def pit_crew_ranking(pit_stops: DataFrame, results: DataFrame, calendar: DataFra
         .join(teams, ["race_id", "driver_id"], "inner")
         .join(calendar.select("race_id", "race_year"), "race_id", "inner")
     )
-    per_team = stops.groupBy("race_year", "constructor_id").agg(
-        F.count(F.lit(1)).alias("stops"),
-        F.percentile(F.col("milliseconds"), 0.5).alias("median_ms"),
-    )
+    counts = stops.groupBy("race_year", "constructor_id").agg(F.count(F.lit(1)).alias("stops"))
+    medians = exact_median(stops, ["race_year", "constructor_id"], "milliseconds", "median_ms")
+    per_team = counts.join(medians, ["race_year", "constructor_id"], "left")
     rank = F.rank().over(Window.partitionBy("race_year").orderBy(F.asc_nulls_last("median_ms")))
     return per_team.select("race_year", "constructor_id", "stops", "median_ms", rank.alias("rank"))
 

@@ -216,21 +216,50 @@ def win_streaks(entries_df: DataFrame) -> DataFrame:
     A driver's entries are ordered by race date text, then race id (then
     result id); any entry not won breaks the run. Runs are found as islands:
     within a run, the entry number minus the win number is constant.
+
+    Entry and win numbers are computed without a window over a driver's whole
+    career: entries are numbered within chunks (one per year of the date
+    text, which keeps the order), and each chunk's offset is the running
+    count of the driver's earlier chunks, a window over at most one row per
+    year.
     """
-    by_driver = Window.partitionBy("driver_id").orderBy(
+    chunk = F.coalesce(F.substring("race_date_text", 1, 4), F.lit(""))
+    scored = entries_df.where(F.col("driver_id").isNotNull()).select(
+        "driver_id", chunk.alias("chunk"), "race_date_text", "race_id", "result_id",
+        (F.coalesce(F.col("position"), F.lit(0)) == 1).cast("int").alias("won"),
+    )
+    in_chunk = Window.partitionBy("driver_id", "chunk").orderBy(
         F.asc_nulls_first("race_date_text"), "race_id", "result_id"
     )
-    numbered = entries_df.where(F.col("driver_id").isNotNull()).select(
-        "driver_id",
-        (F.coalesce(F.col("position"), F.lit(0)) == 1).alias("won"),
-        F.row_number().over(by_driver).alias("n"),
+    numbered = scored.select(
+        "driver_id", "chunk", "won",
+        F.row_number().over(in_chunk).alias("i_all"),
+        F.sum("won").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .alias("i_win"),
+    )
+    earlier = Window.partitionBy("driver_id").orderBy("chunk").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = (
+        scored.groupBy("driver_id", "chunk")
+        .agg(F.count(F.lit(1)).alias("c_all"), F.sum("won").alias("c_win"))
+        .select(
+            "driver_id", "chunk",
+            F.coalesce(F.sum("c_all").over(earlier), F.lit(0)).alias("off_all"),
+            F.coalesce(F.sum("c_win").over(earlier), F.lit(0)).alias("off_win"),
+        )
     )
-    wins = numbered.where("won").withColumn(
-        "island",
-        F.col("n") - F.row_number().over(Window.partitionBy("driver_id").orderBy("n")),
+    islands = (
+        numbered.where(F.col("won") == 1)
+        .join(offsets, ["driver_id", "chunk"])
+        .select(
+            "driver_id",
+            ((F.col("off_all") + F.col("i_all")) - (F.col("off_win") + F.col("i_win")))
+            .alias("island"),
+        )
     )
     return (
-        wins.groupBy("driver_id", "island")
+        islands.groupBy("driver_id", "island")
         .agg(F.count(F.lit(1)).alias("streak"))
         .groupBy("driver_id")
         .agg(F.max("streak").cast("int").alias("longest_streak"))

@@ -7,6 +7,7 @@ from pitlane.plans import laps, pits, quality
 from tests.helpers import assert_same_rows, data_dir, duck
 
 CASES = [
+    (laps.circuit_lap_records_job, laps.CIRCUIT_LAP_RECORDS_SQL),
     (laps.dedupe_lap_times_job, laps.DEDUPE_LAP_TIMES_SQL),
     (laps.fastest_lap_per_race_job, laps.FASTEST_LAP_PER_RACE_SQL),
     (laps.driver_race_lap_stats_job, laps.DRIVER_RACE_LAP_STATS_SQL),

@@ -66,3 +66,15 @@ def test_describe_columns_types(spark):
     assert prof["s"].mean == pytest.approx(6.25) and prof["s"].min_value == "10"
     assert prof["t"].mean is None and prof["t"].stddev is None
     assert prof["n"].stddev == pytest.approx(2 ** 0.5)
+
+
+def test_exact_median_odd_even_and_nulls(spark):
+    from pitlane.operators.quantiles import exact_median
+
+    df = spark.createDataFrame(
+        [("a", 1), ("a", 5), ("a", 3), ("b", 4), ("b", 1), ("b", 4), ("b", 10), ("c", None),
+         ("d", 7), ("d", 7)],
+        "g STRING, v INT",
+    )
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
+    assert got == {"a": 3.0, "b": 4.0, "d": 7.0}

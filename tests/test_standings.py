@@ -74,3 +74,18 @@ def test_dominance_is_sorted(spark):
 
     avgs = [r.avg_points for r in dominance.dominant_drivers_job(spark, data_dir("sf0.1")).collect()]
     assert avgs and avgs == sorted(avgs, reverse=True)
+
+
+def test_win_streaks_across_years_and_null_dates(spark):
+    # Made-up entries for the test: a streak crossing a year boundary, a NULL
+    # date (sorted first) and two entries on one date ordered by race id.
+    rows = [
+        (1, 10, 1, "2019-11-01", 1), (2, 11, 1, "2019-12-01", 1), (3, 12, 1, "2020-03-01", 1),
+        (4, 13, 1, "2020-04-01", 2), (5, 14, 1, "2020-05-01", 1), (6, 15, 1, None, 1),
+        (7, 16, 2, "2020-01-01", 1), (8, 17, 2, "2020-01-01", None), (9, 18, 2, "2020-02-01", 1),
+    ]
+    df = spark.createDataFrame(
+        rows, "result_id LONG, race_id LONG, driver_id LONG, race_date_text STRING, position INT"
+    )
+    got = {r.driver_id: r.longest_streak for r in standings.win_streaks(df).collect()}
+    assert got == {1: 4, 2: 1}
