@@ -24,7 +24,7 @@ def qualifying_best_times(qualifying: DataFrame) -> DataFrame:
     return once.join(pole, "race_id", "left").select(
         "qualify_id", "race_id", "driver_id", "best_ms", "pole_ms",
         F.when(
-            F.col("best_ms").isNotNull(),
+            F.col("best_ms").isNotNull() & (F.col("pole_ms") != 0),
             (F.col("best_ms") - F.col("pole_ms")) * 100.0 / F.col("pole_ms"),
         ).alias("gap_pct"),
     )
@@ -79,7 +79,8 @@ WITH q AS (
   FROM (SELECT DISTINCT ON (qualifyId) * FROM qualifying)),
 p AS (SELECT race_id, min(best_ms) AS pole_ms FROM q GROUP BY 1)
 SELECT q.qualify_id, q.race_id, q.driver_id, q.best_ms, p.pole_ms,
-       CASE WHEN q.best_ms IS NOT NULL THEN (q.best_ms - p.pole_ms) * 100.0 / p.pole_ms END
+       CASE WHEN q.best_ms IS NOT NULL AND p.pole_ms <> 0
+            THEN (q.best_ms - p.pole_ms) * 100.0 / p.pole_ms END
            AS gap_pct
 FROM q LEFT JOIN p ON q.race_id = p.race_id
 """
