@@ -15,12 +15,23 @@ the declared schema is applied in both cases.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DateType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from pitlane.functions.expressions import full_name, race_timestamp
 from pitlane.operators.transforms import add_audit_columns, conform
@@ -262,17 +273,6 @@ def conform_table(
 
 def processed_schema(spec: Dataset) -> StructType:
     """Schema of a processed table in its file order (partition column last)."""
-    from pyspark.sql.types import (
-        DateType,
-        DoubleType,
-        FloatType,
-        IntegerType,
-        LongType,
-        StringType,
-        StructField,
-        TimestampNTZType,
-    )
-
     types = {
         "circuit_id": LongType(), "race_id": LongType(), "driver_id": LongType(),
         "constructor_id": LongType(), "result_id": LongType(), "qualify_id": LongType(),
@@ -330,21 +330,32 @@ def ingest_all(
     processed_root: str,
     label: str = "",
     as_of: dt.datetime | None = None,
+    parallel_loads: int = 4,
 ) -> DataFrame:
     """Refresh all eight processed tables under one label and count each read-back.
 
-    Loads run in dataset order; the first failure stops the run and raises an
-    ``IngestError`` naming the table. The result has one row per table
-    (``table_name``, ``row_count``), counted from the written tables.
+    The loads are independent, so up to ``parallel_loads`` run at once as
+    separate Spark jobs; small tables then finish while the large ones still
+    write. If any load fails, the first failing table in dataset order is
+    raised as an ``IngestError``; a rerun replaces every table again. The
+    result has one row per table (``table_name``, ``row_count``), counted from
+    the written tables.
     """
+    load_time_value = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+    def load(name: str) -> DataFrame:
+        return ingest(spark, name, sources[name], processed_root, label, load_time_value)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_loads)) as pool:
+        futures = {name: pool.submit(load, name) for name in TABLE_NAMES}
+        wait(futures.values())
     counts = []
     for name in TABLE_NAMES:
-        try:
-            table = ingest(spark, name, sources[name], processed_root, label, as_of)
-        except Exception as exc:
-            raise IngestError(name, exc) from exc
+        error = futures[name].exception()
+        if error is not None:
+            raise IngestError(name, error) from error
         counts.append(
-            table.agg(F.count(F.lit(1)).alias("row_count")).select(
+            futures[name].result().agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), "row_count"
             )
         )

@@ -1,7 +1,6 @@
 """Table operators on hand-built rows."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from pitlane.operators.dedupe import asc_nulls_last, first_per_key
 from pitlane.operators.joins import cross_join, join_on_key
