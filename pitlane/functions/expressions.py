@@ -89,26 +89,23 @@ def duration_ms(text: Column | str) -> Column:
     return F.when(text.rlike(SECONDS_REGEX), short).otherwise(lap_time_ms(text))
 
 
-def _normalise(values: pd.Series) -> pd.Series:
-    return values.map(
-        lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower(),
-        na_action="ignore",
-    )
-
-
-@F.pandas_udf(StringType())
-def _name_part_key(values: pd.Series) -> pd.Series:
-    return _normalise(values)
-
-
 def name_key(forename: Column | str, surname: Column | str) -> Column:
     """A person's name as a matching key.
 
     Each part is NFC-normalised (so composed and decomposed accents agree),
     stripped of surrounding white space and lower-cased. NULL if either part
-    is NULL.
+    is NULL. The pandas function is defined here, not at module level, so it
+    is shipped to Python workers by value and they need no copy of this
+    package.
     """
+
+    def normalise(values: pd.Series) -> pd.Series:
+        return values.map(
+            lambda s: unicodedata.normalize("NFC", s).strip().lower(), na_action="ignore"
+        )
+
+    part_key = F.pandas_udf(normalise, StringType())
     return F.when(
         _col(forename).isNotNull() & _col(surname).isNotNull(),
-        F.concat_ws("\u0000", _name_part_key(_col(forename)), _name_part_key(_col(surname))),
+        F.concat_ws("\u0000", part_key(_col(forename)), part_key(_col(surname))),
     )
