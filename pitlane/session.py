@@ -56,13 +56,18 @@ def build_session(
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    If the session names none, a local folder is created and registered as the
-    checkpoint directory. That fallback is meant for single-machine runs only.
+    If the session names none and runs in local mode, a local folder is created
+    and registered as the checkpoint directory. On a cluster a machine-local
+    folder would not be visible to executors, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder shared by all executors"
+            )
         root = tempfile.mkdtemp(prefix="pitlane-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
