@@ -394,6 +394,22 @@ class Tables:
         return conform_table(name, self.raw(name), self.label, self.as_of)
 
 
+class Lake:
+    """Processed tables already written under one root, with the ``Tables`` interface.
+
+    Reports built on these read the partitioned tables, so a filter on races
+    prunes the results folders at run time (dynamic partition pruning): only
+    the selected races' results are read.
+    """
+
+    def __init__(self, spark: SparkSession, processed_root: str):
+        self.spark = spark
+        self.processed_root = processed_root
+
+    def processed(self, name: str) -> DataFrame:
+        return read_processed(self.spark, name, self.processed_root)
+
+
 def _ingest_job(name: str):
     def job(spark: SparkSession, source_dir: str, label: str = "") -> DataFrame:
         root = new_work_dir(spark, "processed")

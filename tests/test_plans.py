@@ -6,7 +6,7 @@ import pytest
 
 from pitlane.plans import explore, laps, quality, refresh, reports, standings
 from pitlane.plans.ingest import ingest, parquet_layout
-from tests.helpers import data_dir
+from tests.helpers import data_dir, normalise, spark_rows
 
 
 def plan_text(df, capsys):
@@ -53,3 +53,16 @@ def test_race_partition_read_prunes_folders(spark, capsys, tmp_path):
     ingest(spark, "results", parquet_layout(data_dir("sf0.001"))["results"], root)
     text = plan_text(refresh.read_race_results(spark, root, 7), capsys)
     assert re.search(r"PartitionFilters: \[.*race_id.*\]", text)
+
+
+def test_classification_over_the_lake_prunes_results_partitions(spark, capsys, tmp_path):
+    from pitlane.plans.ingest import ingest_all
+
+    root = str(tmp_path / "processed")
+    ingest_all(spark, parquet_layout(data_dir("sf0.01")), root)
+    df = reports.race_classification_from_lake(spark, root)
+    from_raw = reports.race_classification_job(spark, data_dir("sf0.01"))
+    cols = [c for c in df.columns if c != "created_date"]
+    assert normalise(spark_rows(df.select(cols))) == normalise(spark_rows(from_raw.select(cols)))
+    text = plan_text(df, capsys)
+    assert re.search(r"results\].*?PartitionFilters: \[.*dynamicpruning", text, re.S | re.I)
