@@ -143,3 +143,15 @@ def test_ingest_all_reports_failed_table(spark, tmp_path):
     with pytest.raises(ingest.IngestError) as err:
         ingest.ingest_all(spark, layout, str(tmp_path / "p"))
     assert err.value.table == "drivers"
+
+
+def test_processed_tables_have_declared_names_and_types(spark, tmp_path):
+    root = str(tmp_path / "processed")
+    layout = ingest.parquet_layout(data_dir("odd"))
+    for name, spec in ingest.DATASETS.items():
+        declared = {f.name: f.dataType.simpleString() for f in spec.processed_schema()}
+        conformed = ingest.conform_table(name, ingest.read_raw(spark, name, layout[name]))
+        written = ingest.ingest(spark, name, layout[name], root)
+        for df in (conformed, written):
+            assert df.columns == list(spec.order), name
+            assert {c: t for c, t in df.dtypes} == declared, name
