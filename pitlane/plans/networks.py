@@ -4,8 +4,8 @@ PageRank is computed without forming the "finished behind" edges. In one
 race, the weight a driver sends to those ahead of it is spread one unit per
 entry ahead, so the score a driver receives from a race is a suffix sum, over
 the entries that finished behind it, of score / out-weight. Suffix sums are
-windows over one race's distinct finishing orders (after aggregating entries
-per finishing order), so each iteration is linear in the number of entries.
+range windows over finishing order within one race, so each iteration is
+linear in the number of entries.
 """
 
 from __future__ import annotations
@@ -37,26 +37,33 @@ def driver_pagerank(results: DataFrame, damping: float = DAMPING) -> DataFrame:
     Each pair of entries of a race with different finishing orders sends one
     unit of weight from the driver behind to the driver ahead. Drivers with no
     out-weight (never behind anyone) spread their score evenly. Scores sum to 1.
+
+    The entries are clustered by race once and checkpointed. In each iteration
+    the drivers' score shares are attached to the entries, and a range window
+    over finishing order within the race sums, for every entry, the shares of
+    the entries behind it; no shuffle by race is needed after the first.
     """
-    entries = finishing_entries(results)
-    by_order = Window.partitionBy("race_id").orderBy("position_order")
-    # Number of entries strictly ahead of each entry, per race and order.
-    orders = entries.groupBy("race_id", "position_order").agg(F.count(F.lit(1)).alias("k"))
-    ahead = orders.select(
-        "race_id", "position_order",
-        (F.sum("k").over(by_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-         - F.col("k")).alias("ahead"),
+    entries = (
+        finishing_entries(results)
+        .where(F.col("position_order").isNotNull())
+        .repartition("race_id")
+        .checkpoint()
     )
+    by_order = Window.partitionBy("race_id").orderBy("position_order")
+    # Entries strictly ahead of each entry: orders smaller than its own.
+    ahead = F.count(F.lit(1)).over(by_order.rangeBetween(Window.unboundedPreceding, -1))
     out_weight = (
-        entries.join(ahead, ["race_id", "position_order"])
+        entries.select("driver_id", ahead.alias("ahead"))
         .groupBy("driver_id")
         .agg(F.sum("ahead").cast("double").alias("out"))
     )
-    nodes = out_weight.checkpoint()
+    nodes = finishing_entries(results).select("driver_id").distinct().join(
+        out_weight, "driver_id", "left"
+    ).select("driver_id", F.coalesce("out", F.lit(0.0)).alias("out")).checkpoint()
     n = nodes.count()
-    entries = entries.where(F.col("position_order").isNotNull()).checkpoint()
     scores = nodes.select("driver_id", "out", F.lit(1.0 / n).alias("score")).checkpoint()
-    behind = Window.partitionBy("race_id").orderBy(F.desc("position_order")).rowsBetween(
+    # Shares of the entries strictly behind: larger finishing orders.
+    behind = Window.partitionBy("race_id").orderBy(F.desc("position_order")).rangeBetween(
         Window.unboundedPreceding, -1
     )
     for _ in range(MAX_PAGERANK_ITERATIONS):
@@ -66,15 +73,9 @@ def driver_pagerank(results: DataFrame, damping: float = DAMPING) -> DataFrame:
         dangling = scores.where(F.col("out") == 0).agg(
             F.coalesce(F.sum("score"), F.lit(0.0)).alias("d")
         )
-        sent = entries.join(share, "driver_id").groupBy("race_id", "position_order").agg(
-            F.sum("x").alias("x")
-        )
-        # Each order receives the sum over the orders that finished behind it.
-        suffix = sent.select(
-            "race_id", "position_order", F.coalesce(F.sum("x").over(behind), F.lit(0.0)).alias("s")
-        )
         received = (
-            entries.join(suffix, ["race_id", "position_order"])
+            entries.join(share, "driver_id", "left")
+            .select("driver_id", F.coalesce(F.sum("x").over(behind), F.lit(0.0)).alias("s"))
             .groupBy("driver_id")
             .agg(F.sum("s").alias("received"))
         )
