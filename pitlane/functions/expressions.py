@@ -55,10 +55,11 @@ def load_time(as_of: dt.datetime | None = None) -> Column:
     """The load time stamped on rows: the query's start time, or a fixed ``as_of``.
 
     ``current_timestamp`` is evaluated once per query, so every row of one
-    write gets the same value.
+    write gets the same value. A fixed ``as_of`` (a naive datetime) is taken
+    as the wall-clock time it names, with no time-zone conversion.
     """
     if as_of is not None:
-        return F.lit(as_of).cast("timestamp_ntz")
+        return F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     return F.current_timestamp().cast("timestamp_ntz")
 
 

@@ -341,10 +341,8 @@ def ingest_all(
     result has one row per table (``table_name``, ``row_count``), counted from
     the written tables.
     """
-    load_time_value = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
     def load(name: str) -> DataFrame:
-        return ingest(spark, name, sources[name], processed_root, label, load_time_value)
+        return ingest(spark, name, sources[name], processed_root, label, as_of)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_loads)) as pool:
         futures = {name: pool.submit(load, name) for name in TABLE_NAMES}
