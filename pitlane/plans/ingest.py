@@ -15,7 +15,7 @@ the declared schema is applied in both cases.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor, wait
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
 from functools import reduce
 
@@ -336,22 +336,29 @@ def ingest_all(
 
     The loads are independent, so up to ``parallel_loads`` run at once as
     separate Spark jobs; small tables then finish while the large ones still
-    write. If any load fails, the first failing table in dataset order is
-    raised as an ``IngestError``; a rerun replaces every table again. The
-    result has one row per table (``table_name``, ``row_count``), counted from
-    the written tables.
+    write. The first failure stops the run: loads not yet started are
+    cancelled, running ones finish, and the first failed table in dataset
+    order is raised as an ``IngestError``. A rerun replaces every table again.
+    The result has one row per table (``table_name``, ``row_count``), counted
+    from the written tables.
     """
+
     def load(name: str) -> DataFrame:
         return ingest(spark, name, sources[name], processed_root, label, as_of)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_loads)) as pool:
         futures = {name: pool.submit(load, name) for name in TABLE_NAMES}
-        wait(futures.values())
-    counts = []
+        for done in as_completed(futures.values()):
+            if done.exception() is not None:
+                for pending in futures.values():
+                    pending.cancel()
+                break
     for name in TABLE_NAMES:
-        error = futures[name].exception()
-        if error is not None:
+        if not futures[name].cancelled() and futures[name].exception() is not None:
+            error = futures[name].exception()
             raise IngestError(name, error) from error
+    counts = []
+    for name in TABLE_NAMES:
         counts.append(
             futures[name].result().agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), "row_count"
