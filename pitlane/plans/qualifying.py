@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitlane.functions.expressions import lap_time_ms
 from pitlane.plans.ingest import Tables
+from pitlane.plans.standings import race_calendar
 
 
 def qualifying_best_times(qualifying: DataFrame) -> DataFrame:
@@ -52,6 +53,33 @@ def qualifying_vs_race(qualifying: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
+def grid_penalties(qualifying_vs: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per season and driver: starts behind the qualifying position, and places lost.
+
+    Built on ``qualifying_vs_race`` rows of listed races; pit-lane starts (grid 0)
+    are left out. ``starts`` counts the compared starts, ``penalised`` those
+    where the grid is behind the qualifying position, ``places_lost`` the sum of
+    grid minus qualifying position over them.
+    """
+    compared = qualifying_vs.where(F.col("grid") > 0).join(
+        calendar.select("race_id", "race_year"), "race_id", "inner"
+    )
+    lost = F.col("grid") - F.col("qualifying_position")
+    return compared.groupBy("race_year", "driver_id").agg(
+        F.count(F.lit(1)).alias("starts"),
+        F.count(F.when(lost > 0, True)).alias("penalised"),
+        F.coalesce(F.sum(F.when(lost > 0, lost.cast("long"))), F.lit(0).cast("long"))
+        .alias("places_lost"),
+    )
+
+
+def grid_penalties_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Starts behind the qualifying position per driver and season."""
+    t = Tables.from_parquet(spark, source_dir)
+    compared = qualifying_vs_race(t.processed("qualifying"), t.processed("results"))
+    return grid_penalties(compared, race_calendar(t.raw("races")))
+
+
 def qualifying_best_times_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Best qualifying times and gaps to pole."""
     return qualifying_best_times(Tables.from_parquet(spark, source_dir).processed("qualifying"))
@@ -96,3 +124,15 @@ SELECT q.raceId AS race_id, q.driverId AS driver_id, q.qp AS qualifying_position
        r.grid, r.po AS position_order, q.qp - r.po AS places_gained
 FROM q JOIN r ON q.raceId = r.raceId AND q.driverId = r.driverId
 """
+
+# Reference query for grid_penalties.
+GRID_PENALTIES_SQL = f"""
+WITH v AS ({QUALIFYING_VS_RACE_SQL})
+SELECT r.year AS race_year, v.driver_id, count(*) AS starts,
+       count(*) FILTER (WHERE v.grid > v.qualifying_position) AS penalised,
+       coalesce(sum(v.grid - v.qualifying_position)
+                FILTER (WHERE v.grid > v.qualifying_position), 0)::BIGINT AS places_lost
+FROM v JOIN races r ON v.race_id = r.raceId
+WHERE v.grid > 0
+GROUP BY 1, 2
+"""

@@ -25,6 +25,7 @@ CASES = [
     (seasons.races_per_country_job, seasons.RACES_PER_COUNTRY_SQL),
     (qualifying.qualifying_best_times_job, qualifying.QUALIFYING_BEST_TIMES_SQL),
     (qualifying.qualifying_vs_race_job, qualifying.QUALIFYING_VS_RACE_SQL),
+    (qualifying.grid_penalties_job, qualifying.GRID_PENALTIES_SQL),
 ]
 
 
