@@ -15,6 +15,7 @@ from pitlane.functions import (
 
 
 def test_race_timestamp_is_strict(spark):
+    # Made-up race dates and start times for the test, most of them malformed.
     rows = [
         ("2021-07-10", "13:10:00", dt.datetime(2021, 7, 10, 13, 10)),
         ("2021-02-30", "13:10:00", None),
@@ -31,6 +32,7 @@ def test_race_timestamp_is_strict(spark):
 
 
 def test_full_name_is_null_when_a_part_is(spark):
+    # Made-up names for the test, one with a leading space.
     df = spark.createDataFrame(
         [((" Ana", "Sá"),), (("Bo", None),), (None,)],
         "name STRUCT<forename: STRING, surname: STRING>",

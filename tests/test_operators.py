@@ -18,6 +18,7 @@ def test_conform_fails_on_a_misspelt_column(spark):
 
 
 def test_join_prefixes_clashing_columns(spark):
+    # Made-up circuits and races for the test.
     circuits = spark.createDataFrame([(1, "Monza"), (2, "Spa")], "circuit_id INT, name STRING")
     races = spark.createDataFrame([(10, 1, "GP"), (11, None, "X")], "race_id INT, circuit_id INT, name STRING")
     full = join_on_key(circuits, races, "circuit_id", "full", "circuits_", "races_")
