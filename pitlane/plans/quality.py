@@ -133,13 +133,15 @@ def duplicate_rows_report(raw: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows, distinct rows, repeated rows and keys with conflicting rows.
 
     One aggregation chain per table: distinct rows with their repeat counts,
-    then per key the number of different rows, then the table totals.
+    then per key the number of different rows, then the table totals. Rows are
+    clustered on the key once, which serves both groupings with one shuffle.
     """
     rows = []
     for table, key in TABLE_KEYS.items():
         df = raw[table]
         per_key = (
-            df.groupBy(*df.columns)
+            df.repartition(*key)
+            .groupBy(*df.columns)
             .agg(F.count(F.lit(1)).alias("_n"))
             .groupBy(*key)
             .agg(F.count(F.lit(1)).alias("_versions"), F.sum("_n").alias("_rows"))
