@@ -63,8 +63,13 @@ def validate_results(
     unknown_constructor (NULL or unlisted) and repeated (the id is on more than
     one row).
     """
-    combos = results.groupBy("result_id", "race_id", "driver_id", "constructor_id").agg(
-        F.count(F.lit(1)).alias("n")
+    # Clustering on the id serves both the per-combination count and the
+    # per-id window with one shuffle.
+    combos = (
+        results.select("result_id", "race_id", "driver_id", "constructor_id")
+        .repartition("result_id")
+        .groupBy("result_id", "race_id", "driver_id", "constructor_id")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     combos = combos.withColumn("id_rows", F.sum("n").over(Window.partitionBy("result_id")))
     checked = (

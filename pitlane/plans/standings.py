@@ -191,6 +191,8 @@ def teammate_head_to_head(entries_df: DataFrame) -> DataFrame:
         entries_df.where(
             F.col("driver_id").isNotNull() & F.col("constructor_id").isNotNull()
         )
+        # One shuffle on (race, team) serves the per-car aggregate and the self-join.
+        .repartition("race_id", "constructor_id")
         .groupBy("race_year", "race_id", "constructor_id", "driver_id")
         .agg(F.min("position_order").alias("order"))
     )
