@@ -68,8 +68,13 @@ def cross_join(left: DataFrame, right: DataFrame) -> DataFrame:
     clash = set(left.columns) & set(right.columns)
     if clash:
         raise ValueError(f"cross join sides share columns {sorted(clash)}")
-    if right.count() <= MAX_BROADCAST_ROWS:
+    if _at_most(right, MAX_BROADCAST_ROWS):
         return left.crossJoin(F.broadcast(right))
-    if left.count() <= MAX_BROADCAST_ROWS:
+    if _at_most(left, MAX_BROADCAST_ROWS):
         return F.broadcast(left).crossJoin(right)
     return left.crossJoin(right)
+
+
+def _at_most(df: DataFrame, rows: int) -> bool:
+    """True if ``df`` has at most ``rows`` rows; reads no more than ``rows + 1`` of them."""
+    return df.limit(rows + 1).count() <= rows
