@@ -156,9 +156,11 @@ def early_season_races_job(
     return early_season_races(races, season, round_below)
 
 
-def preview_rows_job(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
-    """A few rows of the processed races; which ones is not defined."""
-    return Tables.from_parquet(spark, source_dir).processed("races").limit(n)
+def preview_rows_job(
+    spark: SparkSession, source_dir: str, n: int = 5, table: str = "races"
+) -> DataFrame:
+    """Up to ``n`` rows of a processed table (races by default); which ones is not defined."""
+    return Tables.from_parquet(spark, source_dir).processed(table).limit(n)
 
 
 def describe_columns_job(spark: SparkSession, source_dir: str) -> DataFrame:

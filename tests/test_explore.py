@@ -88,3 +88,10 @@ def test_describe_columns(spark):
     assert row.mean == pytest.approx(mean) and row.stddev == pytest.approx(sd)
     assert prof[("races", "name")].mean is None
     assert len(prof) == 17
+
+
+def test_preview_any_table(spark):
+    d = data_dir("sf0.001")
+    assert explore.preview_rows_job(spark, d, 3, "drivers").count() == 3
+    assert explore.preview_rows_job(spark, d, 10**6).count() == duck(d).execute(
+        "SELECT count(*) FROM races").fetchone()[0]
