@@ -49,20 +49,17 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             .agg(F.min("label").alias("offer"))
         )
         lowered = labels.join(offered, "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label")
+            "id", F.col("label").alias("old"),
+            F.least("label", F.coalesce("offer", "label")).alias("label"),
         )
         parents = lowered.select(F.col("id").alias("label"), F.col("label").alias("parent"))
+        # Each round keeps the label it started from, so the convergence test is
+        # a filter on the checkpointed result rather than another join.
         jumped = lowered.join(parents, "label", "left").select(
-            "id", F.least("label", F.coalesce("parent", "label")).alias("label")
+            "id", "old", F.least("label", F.coalesce("parent", "label")).alias("label")
         ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "id")
-            .where(F.col("label") < F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("id", "label")
+        if jumped.where(F.col("label") < F.col("old")).limit(1).count() == 0:
             break
     return labels.select(F.col("id"), F.col("label").alias("component"))
 
