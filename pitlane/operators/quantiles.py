@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 
 def exact_median(df: DataFrame, groups: Sequence[str], value: str, name: str = "median") -> DataFrame:
-    """One row per group: the row count ``n`` and the exact median of ``value``.
+    """One row per group: the exact median of ``value``.
 
-    NULL values are ignored; a group with only NULLs has a NULL median.
+    NULL values are ignored; a group with only NULLs gives no row (join the
+    result to the groups to see it as a NULL median).
     """
     groups = list(groups)
     counted = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(
