@@ -28,7 +28,8 @@ def star_edges(memberships: DataFrame, node: str, group: str) -> DataFrame:
     star = memberships.join(anchors, group).select(
         F.col(node).alias("src"), F.col("_anchor").alias("dst")
     ).where(F.col("src") != F.col("dst"))
-    return star.unionByName(star.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    reverse = star.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return star.unionByName(reverse).distinct()
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
