@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_median(df: DataFrame, groups: Sequence[str], value: str, name: str = "median") -> DataFrame:
+def exact_median(
+    df: DataFrame, groups: Sequence[str], value: str, name: str = "median"
+) -> DataFrame:
     """One row per group holding a value: the exact median of ``value``.
 
     NULL values are ignored; a group with only NULLs gives no row (join the

@@ -20,7 +20,9 @@ from pitlane.session import new_work_dir
 from pitlane.sources.readers import read_parquet
 from pitlane.sources.sinks import write_parquet
 
-RESULT_COLUMNS = tuple(c for c in DATASETS["results"].order if c not in ("data_source", "ingestion_date"))
+RESULT_COLUMNS = tuple(
+    c for c in DATASETS["results"].order if c not in ("data_source", "ingestion_date")
+)
 
 # Each foreign key: (table, column, target table, target id column), in raw names.
 REFERENCES = (

@@ -69,7 +69,8 @@ def duck_rows(con: duckdb.DuckDBPyConnection, sql: str) -> list[tuple]:
 def _close(a, b, rel: float) -> bool:
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
-    if isinstance(a, float) and isinstance(b, (int, float)) or isinstance(b, float) and isinstance(a, (int, float)):
+    numbers = (int, float)
+    if isinstance(a, numbers) and isinstance(b, numbers) and float in (type(a), type(b)):
         return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
     return a == b
 
