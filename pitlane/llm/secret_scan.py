@@ -142,9 +142,9 @@ def secret_scan_job(
     """Credentials in every document; without ``ledger_path`` a new ledger is started."""
     ledger_path = ledger_path or new_work_dir(spark, "secret-ledger")
     found = scan_secrets(read_table(spark, source_dir, "documents"), ledger_path, carry=["doc_id"])
+    rules = F.transform("findings", lambda f: f["rule"])
     counts = (
-        F.size(F.filter("findings", lambda f, name=rule.name: f["rule"] == name))
-        .cast("long").alias(f"n_{rule.name}")
+        (F.size(rules) - F.size(F.array_remove(rules, rule.name))).cast("long").alias(f"n_{rule.name}")
         for rule in RULES
     )
     spans = spans_text(F.col("findings"))
