@@ -90,6 +90,17 @@ def marked(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as steps, byte by byte of all steps, which compresses well in a shuffle."""
+    steps = np.diff(keys, prepend=keys.dtype.type(0))
+    return steps.view(np.uint8).reshape(len(keys), -1).T.tobytes()
+
+
+def unpack_keys(data: bytes, kind: type) -> np.ndarray:
+    octets = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.cumsum(np.ascontiguousarray(octets.T).view(kind).ravel(), dtype=kind)
+
+
 def _messages(block: int, keys: np.ndarray, counts: np.ndarray, bucket_bits: int, wide: bool) -> pa.Table:
     """Sorted distinct ``keys`` dealt to buckets, with a bit for those met twice in the block."""
     shift = np.uint64(64 - bucket_bits if wide else 32)
@@ -100,7 +111,7 @@ def _messages(block: int, keys: np.ndarray, counts: np.ndarray, bucket_bits: int
         own = keys[start:end]
         rows.append({
             "bucket": int(name), "block": block,
-            "keys": own.tobytes() if wide else own.astype(np.uint32).tobytes(),
+            "keys": pack_keys(own if wide else own.astype(np.uint32)),
             "twice": np.packbits(counts[start:end] > 1).tobytes(),
         })
     return pa.Table.from_pylist(rows, _MESSAGE_ARROW)
@@ -118,7 +129,7 @@ def _repeated(wide: bool):
         if table.column("bucket")[0].as_py() < 0:
             return table
         kind = np.uint64 if wide else np.uint32
-        sent = [np.frombuffer(keys, kind) for keys in table.column("keys").to_pylist()]
+        sent = [unpack_keys(keys, kind) for keys in table.column("keys").to_pylist()]
         twice = [
             np.unpackbits(np.frombuffer(bits, np.uint8), count=len(keys)).astype(bool)
             for bits, keys in zip(table.column("twice").to_pylist(), sent)
