@@ -9,11 +9,15 @@ lengths are powers of two, so nothing is padded.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,35 +33,65 @@ FEATURES = 1024
 DIMENSIONS = 4
 BITS = 15
 # Encoded words kept by a worker before it starts afresh.
-CACHED_WORDS = 1 << 20
-# str.split() splits at these; the tokenizer doesn't.
-SEPARATORS = str.maketrans("", "", "\x1c\x1d\x1e\x1f")
+KNOWN_WORDS = 1 << 20
+# Texts with other characters, or with what may be a special token, aren't plain.
+NOT_PLAIN = re.compile(r"[^\t-\r -~À-ÖØ-öø-ÿ¡¿«»–—‘’“”…]|<\|")
+PLAIN_WORD = re.compile(r"[a-zß-öø-ÿ]+|'(?:s|t|re|ve|m|ll|d)|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
 
 
 class WordTokenizer:
-    """Token ids of texts as little-endian 32-bit numbers, encoding each distinct word once.
+    """Token ids of texts as little-endian 32-bit numbers, as the ``tokenizers`` library gives them.
 
-    Holds for tokenizers that never join characters across white space.
+    Reads a word-wise BPE vocabulary whose words end in ``</w>``. Texts of plain
+    Latin letters, digits and punctuation go through ``tiktoken``, which is
+    several times faster: words are put on lines of their own, and the line end
+    takes the place of ``</w>``. Others go through ``tokenizers``.
     """
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
+        self.path = path
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in printable]
+        octet = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
+
+        def spelled(token: str) -> bytes:
+            word = token.removesuffix("</w>")
+            return bytes(octet[c] for c in word) + b"\n" * (word != token)
+
+        ids = {spelled(t): i for t, i in model["vocab"].items() if all(c in octet for c in t)}
+        # Joining a word's last byte to its end comes before all merges.
+        order = [bytes([b]) for b in range(256)] + [bytes([b, 10]) for b in range(256)]
+        order += [spelled("".join(pair)) for pair in model["merges"]]
+        ranks = {token: rank for rank, token in enumerate(dict.fromkeys(order))}
+        self.words = tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
+        self.ids = np.array([ids.get(token, 0) for token in ranks], "<u4")
+        self.last = np.array([token.endswith(b"\n") for token in ranks])
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
+
+    def _learn(self, words: list[str]) -> None:
+        tokens = self.words.encode_to_numpy("\n".join([*words, ""]), disallowed_special=())
+        ids = self.ids[tokens].tobytes()
+        ends = (4 * np.flatnonzero(self.last[tokens]) + 4).tolist()
+        self.known.update(
+            (word, ids[start:end]) for word, start, end in zip(words, [0, *ends], ends)
+        )
 
     def encode(self, text: str | None) -> bytes:
         text = text or ""
-        if len(text.translate(SEPARATORS)) < len(text):
-            return self._encode([text])[0]
-        words = text.split()
-        new = list(set(words).difference(self.known))
+        if NOT_PLAIN.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        words = PLAIN_WORD.findall(text.lower())
+        new = set(words).difference(self.known)
         if new:
-            if len(self.known) > CACHED_WORDS:
-                self.known, new = {}, list(set(words))
-            self.known.update(zip(new, self._encode(new)))
+            if len(self.known) > KNOWN_WORDS:
+                self.known, new = {}, set(words)
+            self._learn(list(new))
         return b"".join(map(self.known.__getitem__, words))
 
 
@@ -103,9 +137,9 @@ def curve_positions(documents: list[bytes]) -> np.ndarray:
 
 def _tokenize(path: str, separator: int):
     end = np.array([separator], "<u4").tobytes()
+    tokenizer = WordTokenizer(path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(path)
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
@@ -210,8 +244,8 @@ def pack_documents(
     A document's tokens are followed by ``separator_id``; a null or empty text
     has just that one. ``start`` counts its tokens before the piece, ``offset``
     those before it in the sequence. ``token_ids`` holds little-endian 32-bit
-    numbers. Repeated rows are packed each time. Workers read the tokenizer
-    from ``tokenizer_path``.
+    numbers. Repeated rows are packed each time. Workers read ``tokenizer_path``
+    too, for texts in other scripts.
     """
     kind = docs.schema[id_col].dataType
     rows = docs.select(
