@@ -129,7 +129,9 @@ def judge_documents(
     measures = T.StructType([T.StructField(name, T.LongType()) for name in MEASURES])
     schema = T.StructType([rows.schema["document"], rows.schema["host"]]).add("measures", measures)
     measured = saved(rows.mapInArrow(_measure, schema), "measures")
-    rejected = failing_hosts(measured, max_host_rate).withColumn("rejected", F.lit(True))
+    # Written first, so that Spark knows its size and needn't move documents for a short list.
+    rejected = saved(failing_hosts(measured, max_host_rate), "rejected-hosts")
+    rejected = rejected.withColumn("rejected", F.lit(True))
     failed = " or ".join(f"({HOST_RULES[rule]})" for rule in OWN_RULES)
     judged = measured.join(rejected, "host", "left").select("*", "measures.*").select(
         "document", "host", "measures", F.expr(failed).alias("base_failed"), "rejected"
