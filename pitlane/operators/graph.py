@@ -14,9 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Stop after this many iterations even if labels still change.
-MAX_ITERATIONS = 200
-
 
 def star_edges(memberships: DataFrame, node: str, group: str) -> DataFrame:
     """Edges (src, dst) linking every member of a group to the group's smallest member.
@@ -38,12 +35,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst`` (both
     directions present). Each round takes the smallest label among a vertex
     and its neighbours, then jumps each label to its own label (pointer
-    jumping), which roughly halves the remaining rounds. Stops when no label
-    changes.
+    jumping), which roughly halves the remaining rounds. Labels only fall, so the
+    loop ends; it does when no label changes.
     """
     edges = edges.checkpoint()
     labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(MAX_ITERATIONS):
+    while True:
         offered = (
             edges.join(labels, edges.src == labels.id)
             .groupBy(F.col("dst").alias("id"))
