@@ -262,7 +262,8 @@ def pack_documents(
         pieces = pieces.add(name, "long")
     return (
         documents.drop("curve")
-        .join(stream_positions(documents), "row")
+        # The positions grow with the documents, so they are never worth a broadcast.
+        .join(stream_positions(documents).hint("merge"), "row")
         .mapInArrow(_cut(total, sequence_tokens), pieces.add("token_ids", "binary"))
     )
 
