@@ -2,12 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.session import new_work_dir
 
 
+# Rows that go to a Python worker at a time. Spark's default of 10,000 suits short
+# rows; as many long texts would fill the memory beside the heap.
+BATCH_ROWS = 1000
+
+
+@contextmanager
+def short_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs started inside send ``BATCH_ROWS`` rows at a time to Python workers."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(BATCH_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
@@ -19,7 +39,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     executors that did it.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    with short_batches(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
