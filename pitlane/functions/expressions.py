@@ -15,13 +15,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# The pattern race dates and start times are joined into and parsed with.
-RACE_TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss"
+# The text that a race's date and start time are joined into: yyyy-MM-dd HH:mm:ss.
+RACE_TIMESTAMP_REGEX = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Lap and qualifying times: minutes, two-digit seconds under 60, milliseconds.
-LAP_TIME_REGEX = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})$"
+LAP_TIME_REGEX = r"\A([0-9]+):([0-5][0-9])\.([0-9]{3})\z"
 # Pit stop durations under a minute: seconds and milliseconds.
-SECONDS_REGEX = r"^([0-9]+)\.([0-9]{3})$"
+SECONDS_REGEX = r"\A([0-9]+)\.([0-9]{3})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -48,11 +48,11 @@ def race_timestamp(date: Column | str, time: Column | str) -> Column:
     session time zone.
     """
     text = F.concat(_col(date), F.lit(" "), _col(time))
-    return F.try_to_timestamp(text, F.lit(RACE_TIMESTAMP_PATTERN)).cast("timestamp_ntz")
+    return F.when(text.rlike(RACE_TIMESTAMP_REGEX), text.try_cast("timestamp_ntz"))
 
 
 def load_time(as_of: dt.datetime | None = None) -> Column:
-    """The load time stamped on rows: the query's start time, or a fixed ``as_of``.
+    """The load time stamped on rows, in UTC: the query's start time, or a fixed ``as_of``.
 
     ``current_timestamp`` is evaluated once per query, so every row of one
     write gets the same value. A fixed ``as_of`` (a naive datetime) is taken
@@ -60,7 +60,11 @@ def load_time(as_of: dt.datetime | None = None) -> Column:
     """
     if as_of is not None:
         return F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
-    return F.current_timestamp().cast("timestamp_ntz")
+    # A cast would give the wall-clock time of the session's zone.
+    return F.expr(
+        "timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval("
+        "0, 0, 0, cast(unix_micros(current_timestamp()) / 1000000bd as decimal(18, 6)))"
+    )
 
 
 def equals_ignore_case(column: Column | str, text: str) -> Column:
@@ -71,22 +75,22 @@ def equals_ignore_case(column: Column | str, text: str) -> Column:
 def lap_time_ms(text: Column | str) -> Column:
     """Milliseconds of an ``m:ss.SSS`` time text; NULL for anything else.
 
-    ``\\N``, empty text, NULL and malformed text all give NULL.
+    ``\\N``, empty text, NULL and malformed text all give NULL, as do times beyond an int.
     """
     text = _col(text)
     minutes, seconds, millis = (
-        F.regexp_extract(text, LAP_TIME_REGEX, i).cast("long") for i in (1, 2, 3)
+        F.regexp_extract(text, LAP_TIME_REGEX, i).try_cast("long") for i in (1, 2, 3)
     )
-    value = minutes * 60000 + seconds * 1000 + millis
+    value = F.try_add(F.try_multiply(minutes, F.lit(60000)), seconds * 1000 + millis)
     return F.when(text.rlike(LAP_TIME_REGEX), value.try_cast("int"))
 
 
 def duration_ms(text: Column | str) -> Column:
     """Milliseconds of a pit duration, ``s.SSS`` or ``m:ss.SSS``; NULL otherwise."""
     text = _col(text)
-    secs = F.regexp_extract(text, SECONDS_REGEX, 1).cast("long")
-    frac = F.regexp_extract(text, SECONDS_REGEX, 2).cast("long")
-    short = (secs * 1000 + frac).try_cast("int")
+    secs = F.regexp_extract(text, SECONDS_REGEX, 1).try_cast("long")
+    frac = F.regexp_extract(text, SECONDS_REGEX, 2).try_cast("long")
+    short = F.try_add(F.try_multiply(secs, F.lit(1000)), frac).try_cast("int")
     return F.when(text.rlike(SECONDS_REGEX), short).otherwise(lap_time_ms(text))
 
 

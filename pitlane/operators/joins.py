@@ -13,13 +13,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 JOIN_TYPES = ("inner", "left", "right", "full", "left_semi", "left_anti")
 
-# Largest row count of a side that is broadcast for a cross join.
-MAX_BROADCAST_ROWS = 100_000
-
 
 def prefix_clashes(
     left: DataFrame,
@@ -61,20 +57,10 @@ def cross_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Every row of ``left`` paired with every row of ``right``.
 
     The output has ``|left| * |right|`` rows, so this is meant for sides of
-    bounded size. The smaller side is broadcast only after its row count is
-    checked against ``MAX_BROADCAST_ROWS``; beyond that Spark's Cartesian
-    product is used. Column names must not clash (see ``prefix_clashes``).
+    bounded size. Spark picks the strategy by their measured size. Column names
+    must not clash (see ``prefix_clashes``).
     """
     clash = set(left.columns) & set(right.columns)
     if clash:
         raise ValueError(f"cross join sides share columns {sorted(clash)}")
-    if _at_most(right, MAX_BROADCAST_ROWS):
-        return left.crossJoin(F.broadcast(right))
-    if _at_most(left, MAX_BROADCAST_ROWS):
-        return F.broadcast(left).crossJoin(right)
     return left.crossJoin(right)
-
-
-def _at_most(df: DataFrame, rows: int) -> bool:
-    """True if ``df`` has at most ``rows`` rows; reads no more than ``rows + 1`` of them."""
-    return df.limit(rows + 1).count() <= rows

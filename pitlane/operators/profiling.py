@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 from pitlane.operators.joins import cross_join
 
 # Text that reads as a plain decimal number: optional sign, digits, optional fraction.
-DECIMAL_TEXT_REGEX = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT_REGEX = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 PROFILE_COLUMNS = (
     "table_name string, column_name string, non_null bigint, mean double, "

@@ -69,7 +69,8 @@ def dominant_teams(calculated: DataFrame, min_finishes: int = MIN_TEAM_FINISHES)
 
 def _calculated(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables.from_parquet(spark, source_dir)
-    e = entries(t.processed("results"), race_calendar(t.raw("races")))
+    scoring = t.processed("results").where(F.col("position").between(1, SCORING_POSITIONS))
+    e = entries(scoring, race_calendar(t.raw("races")))
     return calculated_race_results(e, t.processed("drivers"), t.processed("constructors"))
 
 

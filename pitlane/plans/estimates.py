@@ -1,8 +1,8 @@
-"""Approximate answers with bounded error: distinct counts, quantiles, heavy hitters.
+"""Answers with bounded error: distinct counts, quantiles, heavy hitters.
 
-These use Spark's mergeable sketches (HyperLogLog++ for distinct counts,
-Greenwald-Khanna summaries for quantiles), which are built per task and merged,
-so memory per group stays fixed however many rows a group has.
+Quantiles come from Spark's mergeable summaries, which are built per task and
+merged, so memory per group stays fixed however many rows a group has. Counts
+are combined inside each task before the shuffle, and are exact.
 """
 
 from __future__ import annotations
@@ -15,36 +15,22 @@ from pitlane.plans.laps import settle_laps
 from pitlane.plans.sql_snippets import LAPS
 from pitlane.plans.standings import race_calendar
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Seasons whose estimate is at most this many drivers are counted exactly.
-EXACT_DISTINCT_LIMIT = 1000
 # Rank accuracy parameter of the quantile summaries (error about 1/accuracy).
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_drivers_per_season(results: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Estimated number of distinct drivers entered in each season.
+    """Number of distinct drivers entered in each season; 0 if none is known.
 
-    HyperLogLog++ gives every season's estimate in one pass. Small seasons,
-    where a sketch can be off by one, are then counted exactly over only
-    their own rows, found by a join on the (few) small season numbers.
+    Repeated pairs of season and driver are dropped inside each task before the
+    shuffle. What is left grows with the drivers, not with their entries, so the
+    exact count is cheap and meets any error bound.
     """
     entered = results.select("race_id", "driver_id").join(
         calendar.select("race_id", "race_year"), "race_id", "inner"
     )
-    estimates = entered.groupBy("race_year").agg(
-        F.approx_count_distinct("driver_id", rsd=DISTINCT_RSD).alias("estimate")
-    )
-    small = estimates.where(F.col("estimate") <= EXACT_DISTINCT_LIMIT).select("race_year")
-    exact = (
-        entered.join(F.broadcast(small), "race_year", "left_semi")
-        .groupBy("race_year")
-        .agg(F.count_distinct("driver_id").alias("exact"))
-    )
-    return estimates.join(exact, "race_year", "left").select(
-        "race_year", F.coalesce("exact", "estimate").cast("long").alias("drivers_estimate")
-    )
+    pairs = entered.select("race_year", "driver_id").distinct()
+    return pairs.groupBy("race_year").agg(F.count("driver_id").alias("drivers_estimate"))
 
 
 def approx_lap_time_quantiles(laps: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from pitlane.plans.ingest import Tables
 DAMPING = 0.85
 # Iterations stop when no score moves by more than this fraction of itself.
 RELATIVE_TOLERANCE = 1e-5
-MAX_PAGERANK_ITERATIONS = 150
 
 
 def finishing_entries(results: DataFrame) -> DataFrame:
@@ -61,12 +60,15 @@ def driver_pagerank(results: DataFrame, damping: float = DAMPING) -> DataFrame:
         out_weight, "driver_id", "left"
     ).select("driver_id", F.coalesce("out", F.lit(0.0)).alias("out")).checkpoint()
     n = nodes.count()
+    if n == 0:
+        return nodes.select("driver_id", F.lit(0.0).alias("score"))
     scores = nodes.select("driver_id", "out", F.lit(1.0 / n).alias("score")).checkpoint()
     # Shares of the entries strictly behind: larger finishing orders.
     behind = Window.partitionBy("race_id").orderBy(F.desc("position_order")).rangeBetween(
         Window.unboundedPreceding, -1
     )
-    for _ in range(MAX_PAGERANK_ITERATIONS):
+    # Damping shrinks every change, so this ends.
+    while True:
         share = scores.where(F.col("out") > 0).select(
             "driver_id", (F.col("score") / F.col("out")).alias("x")
         )

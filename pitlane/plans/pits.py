@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitlane.functions.expressions import duration_ms
+from pitlane.functions.expressions import LAP_TIME_REGEX, SECONDS_REGEX, duration_ms
 from pitlane.operators.quantiles import exact_median
 from pitlane.plans.ingest import Tables
 from pitlane.plans.standings import race_calendar
@@ -58,7 +58,7 @@ def pit_duration_check(pit_stops: DataFrame) -> DataFrame:
     parsed = duration_ms("duration")
     reason = (
         F.when(F.col("duration").isNull(), "missing_duration")
-        .when(parsed.isNull(), "bad_text")
+        .when(~F.col("duration").rlike(f"{SECONDS_REGEX}|{LAP_TIME_REGEX}"), "bad_text")
         .when(~parsed.eqNullSafe(F.col("milliseconds")), "mismatch")
     )
     return (

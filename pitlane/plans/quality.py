@@ -14,7 +14,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitlane.functions.expressions import lap_time_ms, name_key, race_timestamp
+from pitlane.functions.expressions import (
+    LAP_TIME_REGEX,
+    lap_time_ms,
+    name_key,
+    race_timestamp,
+)
 from pitlane.plans.ingest import DATASETS, Tables
 from pitlane.session import new_work_dir
 from pitlane.sources.readers import read_parquet
@@ -173,8 +178,8 @@ def lap_time_text_check(lap_times: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("time").isNull(), "missing_time")
         .when(F.col("milliseconds").isNull(), "missing_ms")
-        .when(parsed.isNull(), "bad_text")
-        .when(parsed != F.col("milliseconds"), "mismatch")
+        .when(~F.col("time").rlike(LAP_TIME_REGEX), "bad_text")
+        .when(~parsed.eqNullSafe(F.col("milliseconds")), "mismatch")
     )
     return (
         lap_times.select("race_id", "driver_id", "lap", "position", "time", "milliseconds")

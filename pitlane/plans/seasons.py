@@ -143,7 +143,9 @@ def _entries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def grid_vs_finish_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Places gained from grid to finish per driver and season."""
-    return grid_vs_finish(_entries(spark, source_dir))
+    t = Tables.from_parquet(spark, source_dir)
+    starts = t.processed("results").where("position is not null and grid > 0")
+    return grid_vs_finish(entries(starts, race_calendar(t.raw("races"))))
 
 
 def dnf_rate_by_constructor_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -270,7 +270,7 @@ def win_streaks(entries_df: DataFrame) -> DataFrame:
 
 def points_by_nationality(entries_df: DataFrame, drivers: DataFrame) -> DataFrame:
     """Points per season and driver nationality (trimmed and lower-cased)."""
-    nat = drivers.select("driver_id", F.lower(F.trim("nationality")).alias("nationality"))
+    nat = drivers.select("driver_id", F.lower(F.regexp_replace("nationality", r"\A\s+|\s+\z", "")).alias("nationality"))
     return (
         entries_df.join(nat, "driver_id", "inner")
         .groupBy("race_year", "nationality")
@@ -303,10 +303,11 @@ def youngest_winners(entries_df: DataFrame, drivers: DataFrame, k: int = 10) ->
     )
 
 
-def _job_inputs(spark: SparkSession, source_dir: str):
+def _job_inputs(spark: SparkSession, source_dir: str, where: str = "true"):
+    """Tables, calendar and entries. Rows outside ``where`` are never read or shuffled."""
     t = Tables.from_parquet(spark, source_dir)
     calendar = race_calendar(t.raw("races"))
-    return t, calendar, entries(t.processed("results"), calendar)
+    return t, calendar, entries(t.processed("results").where(where), calendar)
 
 
 def driver_standings_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -334,7 +335,7 @@ def standings_after_round_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 def race_winners_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The winner of every listed race."""
-    t, _, e = _job_inputs(spark, source_dir)
+    t, _, e = _job_inputs(spark, source_dir, "position = 1")
     return race_winners(e, t.processed("drivers"), t.processed("constructors"))
 
 
@@ -370,7 +371,7 @@ def points_by_nationality_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 def youngest_winners_job(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The youngest race winners, top k with ties."""
-    t, _, e = _job_inputs(spark, source_dir)
+    t, _, e = _job_inputs(spark, source_dir, "position = 1")
     return youngest_winners(e, t.processed("drivers"), k)
 
 
