@@ -14,6 +14,7 @@ keep scratch tables write them under the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable
 
@@ -64,6 +65,9 @@ def main(argv: list[str] | None = None) -> int:
         "--mode", default="errorifexists", choices=["errorifexists", "overwrite"],
         help="fail if the output exists (default) or replace it",
     )
+    parser.add_argument("--processed-root", help="folder of the processed tables, for jobs that use one")
+    parser.add_argument("--label", help="source label that loads stamp on rows")
+    parser.add_argument("--layout", help="layout of the raw data for loads: parquet or files (CSV and JSON)")
     parser.add_argument("--master", help="Spark master for local runs, e.g. local[8]")
     args = parser.parse_args(argv)
     registry = jobs()
@@ -72,8 +76,16 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.source or not args.output:
         parser.error("a known job, --source and --output are required")
+    job = registry[args.job]
+    options = {
+        name: value
+        for name in ("processed_root", "label", "layout")
+        if (value := getattr(args, name)) is not None
+    }
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
     spark = build_session(app_name=f"pitlane-{args.job}", master=args.master)
-    registry[args.job](spark, args.source).write.mode(args.mode).parquet(args.output)
+    job(spark, args.source, **options).write.mode(args.mode).parquet(args.output)
     return 0
 
 

@@ -415,15 +415,27 @@ class Lake:
         return read_processed(self.spark, name, self.processed_root)
 
 
+# How a folder of raw data is laid out, by name.
+LAYOUTS = {"parquet": parquet_layout, "files": raw_file_layout}
+
+
 def _ingest_job(name: str):
-    def job(spark: SparkSession, source_dir: str, label: str = "") -> DataFrame:
-        root = new_work_dir(spark, "processed")
-        return ingest(spark, name, parquet_layout(source_dir)[name], root, label)
+    def job(
+        spark: SparkSession,
+        source_dir: str,
+        label: str = "",
+        processed_root: str | None = None,
+        layout: str = "parquet",
+    ) -> DataFrame:
+        root = processed_root or new_work_dir(spark, "processed")
+        return ingest(spark, name, LAYOUTS[layout](source_dir)[name], root, label)
 
     job.__name__ = f"ingest_{name}_job"
     job.__doc__ = (
-        f"Load the raw {name} Parquet file of ``source_dir`` into a fresh processed "
-        f"{name} table under the shared folder and return it as read back."
+        f"Load the raw {name} data of ``source_dir`` into the processed {name} table, "
+        f"replacing any earlier one, and return it as read back. Without "
+        f"``processed_root`` the table goes to a fresh folder under the shared one. "
+        f"``layout`` is a key of ``LAYOUTS``."
     )
     return job
 
@@ -438,6 +450,13 @@ ingest_lap_times_job = _ingest_job("lap_times")
 ingest_qualifying_job = _ingest_job("qualifying")
 
 
-def ingest_all_job(spark: SparkSession, source_dir: str, label: str = "") -> DataFrame:
-    """Refresh all eight tables from the raw Parquet files of ``source_dir``."""
-    return ingest_all(spark, parquet_layout(source_dir), new_work_dir(spark, "processed"), label)
+def ingest_all_job(
+    spark: SparkSession,
+    source_dir: str,
+    label: str = "",
+    processed_root: str | None = None,
+    layout: str = "parquet",
+) -> DataFrame:
+    """Refresh all eight tables from ``source_dir``; arguments as for the single loads."""
+    root = processed_root or new_work_dir(spark, "processed")
+    return ingest_all(spark, LAYOUTS[layout](source_dir), root, label)
