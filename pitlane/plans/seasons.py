@@ -7,7 +7,7 @@ calendar, so the joins handle thousands of rows instead of millions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitlane.plans.ingest import Tables
@@ -141,6 +141,53 @@ def _entries(spark: SparkSession, source_dir: str) -> DataFrame:
     return entries(t.processed("results"), race_calendar(t.raw("races")))
 
 
+def constructor_reliability_by_status(
+    raw_results: DataFrame, calendar: DataFrame, status: DataFrame
+) -> DataFrame:
+    """Per season, team and status code: unclassified entries and their share of all entries.
+
+    Works on raw results, as the processed ones have no status. Codes missing
+    from ``status`` have no text.
+    """
+    once = raw_results.dropDuplicates(["resultId"]).select(
+        F.col("raceId").alias("race_id"),
+        F.col("constructorId").alias("constructor_id"),
+        F.col("statusId").cast("long").alias("status_id"),
+        "position",
+    )
+    counts = once.join(calendar, "race_id").groupBy("race_year", "constructor_id", "status_id").agg(
+        F.count("*").alias("entries"), F.count_if(F.col("position").isNull()).alias("retirements")
+    )
+    season = Window.partitionBy("race_year", "constructor_id")
+    shares = counts.withColumn("share", F.col("retirements") / F.sum("entries").over(season))
+    texts = status.select(F.col("statusId").alias("status_id"), "status")
+    return shares.where("retirements > 0").join(texts, "status_id", "left").select(
+        "race_year", "constructor_id", "status_id", "status", "retirements", "share"
+    )
+
+
+def constructor_reliability_by_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why each team's cars weren't classified, per season."""
+    t = Tables.from_parquet(spark, source_dir)
+    status = spark.read.parquet(f"{source_dir}/status.parquet")
+    return constructor_reliability_by_status(t.raw("results"), race_calendar(t.raw("races")), status)
+
+
+# Reference query for constructor_reliability_by_status.
+CONSTRUCTOR_RELIABILITY_SQL = f"""
+WITH e AS (
+  SELECT races.year AS race_year, constructorId AS constructor_id, statusId AS status_id, position
+  FROM {ENTRIES} r JOIN races ON r.raceId = races.raceId),
+n AS (SELECT race_year, constructor_id, count(*) AS entries FROM e GROUP BY ALL)
+SELECT e.race_year, e.constructor_id, e.status_id, any_value(s.status) AS status,
+       count(*) AS retirements, count(*) / any_value(n.entries) AS share
+FROM e JOIN n ON e.race_year IS NOT DISTINCT FROM n.race_year
+            AND e.constructor_id IS NOT DISTINCT FROM n.constructor_id
+LEFT JOIN status s ON s.statusId = e.status_id
+WHERE e.position IS NULL GROUP BY 1, 2, 3
+"""
+
+
 def grid_vs_finish_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Places gained from grid to finish per driver and season."""
     t = Tables.from_parquet(spark, source_dir)
