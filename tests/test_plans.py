@@ -48,11 +48,12 @@ def test_settled_laps_need_one_shuffle_for_per_driver_stats(spark, capsys):
     assert text.count("Exchange") == 1
 
 
-def test_race_partition_read_prunes_folders(spark, capsys, tmp_path):
+def test_race_partition_read_opens_one_folder(spark, tmp_path):
     root = str(tmp_path / "processed")
     ingest(spark, "results", parquet_layout(data_dir("sf0.001"))["results"], root)
-    text = plan_text(refresh.read_race_results(spark, root, 7), capsys)
-    assert re.search(r"PartitionFilters: \[.*race_id.*\]", text)
+    # The files of the whole scan, before any filter.
+    files = refresh.read_race_results(spark, root, 7).inputFiles()
+    assert files and all("/results/race_id=7/" in name for name in files)
 
 
 def test_classification_over_the_lake_prunes_results_partitions(spark, capsys, tmp_path):
