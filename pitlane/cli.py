@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlane.plans import (
+    careers,
     dominance,
     estimates,
     explore,
@@ -40,7 +41,7 @@ from pitlane.session import build_session
 from pitlane.streaming import laps as streams
 
 _MODULES = (
-    dominance, estimates, explore, ingest, laps, models, networks, pits, qualifying, quality,
+    careers, dominance, estimates, explore, ingest, laps, models, networks, pits, qualifying, quality,
     refresh, reports, seasons, standings, streams,
 )
 
@@ -50,7 +51,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     found = {}
     for module in _MODULES:
         for attr in dir(module):
-            if attr.endswith("_job") and callable(getattr(module, attr)):
+            if attr.endswith("_job") and not attr.startswith("_") and callable(getattr(module, attr)):
                 found[attr[: -len("_job")]] = getattr(module, attr)
     return dict(sorted(found.items()))
 
@@ -66,6 +67,9 @@ def main(argv: list[str] | None = None) -> int:
         help="fail if the output exists (default) or replace it",
     )
     parser.add_argument("--processed-root", help="folder of the processed tables, for jobs that use one")
+    parser.add_argument("--stream-root", help="folder of a streaming job's progress and results")
+    parser.add_argument("--lake-root", help="folder that refresh_lake loads and publishes in")
+    parser.add_argument("--replace", action="store_true", default=None, help="replace a published report")
     parser.add_argument("--label", help="source label that loads stamp on rows")
     parser.add_argument("--layout", help="layout of the raw data for loads: parquet or files (CSV and JSON)")
     parser.add_argument("--master", help="Spark master for local runs, e.g. local[8]")
@@ -79,7 +83,7 @@ def main(argv: list[str] | None = None) -> int:
     job = registry[args.job]
     options = {
         name: value
-        for name in ("processed_root", "label", "layout")
+        for name in ("processed_root", "stream_root", "lake_root", "replace", "label", "layout")
         if (value := getattr(args, name)) is not None
     }
     if unknown := options.keys() - inspect.signature(job).parameters.keys():

@@ -30,11 +30,6 @@ PROFILE_COLUMNS = (
 )
 
 
-def count_rows(df: DataFrame) -> DataFrame:
-    """The row count as a one-row table (``rows bigint``)."""
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
 def _column_stats(df: DataFrame, name: str):
     column = F.col(f"`{name}`")
     dtype = df.schema[name].dataType

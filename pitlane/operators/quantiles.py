@@ -17,30 +17,36 @@ from pyspark.sql import functions as F
 
 
 def exact_median(
-    df: DataFrame, groups: Sequence[str], value: str, name: str = "median"
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    name: str = "median",
+    count: str | None = None,
 ) -> DataFrame:
-    """One row per group holding a value: the exact median of ``value``.
+    """One row per group: the exact median of ``value``, and its rows if ``count`` names a column.
 
-    NULL values are ignored; a group with only NULLs gives no row (join the
-    result to the groups to see it as a NULL median).
+    NULL values are ignored for the median, which is NULL for a group without
+    others. Only ``count`` includes them.
     """
     groups = list(groups)
-    counted = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(
-        F.count(F.lit(1)).alias("_k")
-    )
-    ordered = Window.partitionBy(*groups).orderBy(value)
+    counted = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_k"))
+    ordered = Window.partitionBy(*groups).orderBy(F.asc_nulls_last(value))
     with_positions = counted.select(
-        *groups, value,
+        *groups, value, "_k",
         F.sum("_k").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         .alias("_upto"),
-        F.sum("_k").over(Window.partitionBy(*groups)).alias("_n"),
+        F.sum(F.when(F.col(value).isNotNull(), F.col("_k"))).over(Window.partitionBy(*groups))
+        .alias("_n"),
     )
     low = F.floor((F.col("_n") + 1) / 2)
     high = F.floor(F.col("_n") / 2) + 1
     medians = with_positions.groupBy(*groups).agg(
         F.min(F.when(F.col("_upto") >= low, F.col(value))).alias("_low"),
         F.min(F.when(F.col("_upto") >= high, F.col(value))).alias("_high"),
+        F.sum("_k").alias("_rows"),
     )
     return medians.select(
-        *groups, ((F.col("_low").cast("double") + F.col("_high")) / 2).alias(name)
+        *groups,
+        ((F.col("_low").cast("double") + F.col("_high")) / 2).alias(name),
+        *([F.col("_rows").alias(count)] if count else []),
     )

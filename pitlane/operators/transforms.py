@@ -1,4 +1,4 @@
-"""Table-shaping operators: conforming columns, audit stamps, predicates, ordering.
+"""Table-shaping operators: conforming columns, audit stamps, ordering.
 
 Where an operation is a single Spark call (``df.select``, ``df.drop``,
 ``df.where("sql text")``, ``df.limit``) jobs use that call directly; the
@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitlane.functions.expressions import equals_ignore_case, load_time
+from pitlane.functions.expressions import load_time
 
 
 def conform(df: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
@@ -28,14 +28,6 @@ def conform(df: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
     )
 
 
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns; every old name must exist."""
-    missing = [old for old in mapping if old not in df.columns]
-    if missing:
-        raise ValueError(f"cannot rename missing columns {missing}")
-    return df.withColumnsRenamed(dict(mapping))
-
-
 def add_data_source(df: DataFrame, label: str = "") -> DataFrame:
     """Stamp every row with the run's source label (empty text by default, never NULL)."""
     return df.withColumn("data_source", F.lit("" if label is None else label))
@@ -53,35 +45,6 @@ def add_audit_columns(
     return add_ingestion_date(add_data_source(df, label), as_of)
 
 
-def where_equals(df: DataFrame, column: str, value) -> DataFrame:
-    """Rows whose column equals ``value``; NULLs never match."""
-    return df.where(F.col(column) == F.lit(value))
-
-
-def where_below(df: DataFrame, column: str, bound) -> DataFrame:
-    """Rows whose column is strictly below ``bound``; pushed down to Parquet."""
-    return df.where(F.col(column) < F.lit(bound))
-
-
-def where_all(df: DataFrame, *conditions: Column | str) -> DataFrame:
-    """Rows for which every condition holds (SQL three-valued AND)."""
-    combined = None
-    for cond in conditions:
-        cond = F.expr(cond) if isinstance(cond, str) else cond
-        combined = cond if combined is None else combined & cond
-    return df if combined is None else df.where(combined)
-
-
-def where_equals_ignore_case(df: DataFrame, column: str, text: str) -> DataFrame:
-    """Rows whose text column equals ``text`` ignoring letter case."""
-    return df.where(equals_ignore_case(column, text))
-
-
 def sort_ascending(df: DataFrame, *keys: str) -> DataFrame:
     """Global ascending sort on several keys, NULLs first."""
     return df.orderBy(*[F.asc_nulls_first(k) for k in keys])
-
-
-def sort_descending(df: DataFrame, key: str, *tie_breakers: str) -> DataFrame:
-    """Global descending sort, NULLs last; optional tie-breakers make it stable."""
-    return df.orderBy(F.desc_nulls_last(key), *[F.asc_nulls_last(k) for k in tie_breakers])

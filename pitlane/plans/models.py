@@ -14,7 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.plans.ingest import Tables
@@ -61,6 +61,20 @@ def finish_position_features(
     )
 
 
+def _scored(pipeline: Pipeline, features: DataFrame, label: Column, score: Column) -> DataFrame:
+    """Every entry with its score, after fitting to the training races; NULL if there are none."""
+    training = features.where(F.col("split") == "train")
+    entry = ("result_id", "race_id", "driver_id", "split", label)
+    if training.isEmpty():
+        nothing = {"prediction": "double", "probabilities": "array<double>"}
+        unscored = features.withColumns({name: F.lit(None).cast(kind) for name, kind in nothing.items()})
+        return unscored.select(*entry, score)
+    scored = pipeline.fit(training).transform(features)
+    if "probability" in scored.columns:
+        scored = scored.withColumn("probabilities", vector_to_array("probability"))
+    return scored.select(*entry, score)
+
+
 def finish_position_model(features: DataFrame) -> DataFrame:
     """Fit a linear model of finishing order on the training races; score all entries."""
     pipeline = Pipeline(
@@ -73,9 +87,8 @@ def finish_position_model(features: DataFrame) -> DataFrame:
             LinearRegression(featuresCol="features", labelCol="label", regParam=0.01),
         ]
     )
-    model = pipeline.fit(features.where(F.col("split") == "train"))
-    return model.transform(features).select(
-        "result_id", "race_id", "driver_id", "split",
+    return _scored(
+        pipeline, features,
         F.col("label").cast("int").alias("position_order"),
         F.col("prediction").alias("predicted_order"),
     )
@@ -116,11 +129,10 @@ def dnf_risk_model(features: DataFrame) -> DataFrame:
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001),
         ]
     )
-    model = pipeline.fit(features.where(F.col("split") == "train"))
-    return model.transform(features).select(
-        "result_id", "race_id", "driver_id", "split",
+    return _scored(
+        pipeline, features,
         F.col("label").cast("int").alias("not_classified"),
-        vector_to_array("probability")[1].alias("risk"),
+        F.get("probabilities", F.lit(1)).alias("risk"),
     )
 
 

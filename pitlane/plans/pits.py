@@ -28,6 +28,16 @@ def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
     )
 
 
+def race_teams(results: DataFrame) -> DataFrame:
+    """(race_id, driver_id, constructor_id): a driver's team in a race, from the smallest result id."""
+    first = F.min(F.struct("result_id", "constructor_id"))
+    return (
+        results.where(F.col("race_id").isNotNull() & F.col("driver_id").isNotNull())
+        .groupBy("race_id", "driver_id")
+        .agg(first.getField("constructor_id").alias("constructor_id"))
+    )
+
+
 def pit_crew_ranking(pit_stops: DataFrame, results: DataFrame, calendar: DataFrame) -> DataFrame:
     """Teams ranked per season by their median stop time (smallest first).
 
@@ -35,20 +45,14 @@ def pit_crew_ranking(pit_stops: DataFrame, results: DataFrame, calendar: DataFra
     smallest result id. Medians are exact and computed over distinct stop
     times with counts, so a busy team's season is never held in memory.
     """
-    teams = (
-        results.where(F.col("race_id").isNotNull() & F.col("driver_id").isNotNull())
-        .groupBy("race_id", "driver_id")
-        .agg(F.min(F.struct("result_id", "constructor_id")).getField("constructor_id")
-             .alias("constructor_id"))
-    )
     stops = (
         distinct_stops(pit_stops)
-        .join(teams, ["race_id", "driver_id"], "inner")
+        .join(race_teams(results), ["race_id", "driver_id"], "inner")
         .join(calendar.select("race_id", "race_year"), "race_id", "inner")
     )
-    counts = stops.groupBy("race_year", "constructor_id").agg(F.count(F.lit(1)).alias("stops"))
-    medians = exact_median(stops, ["race_year", "constructor_id"], "milliseconds", "median_ms")
-    per_team = counts.join(medians, ["race_year", "constructor_id"], "left")
+    per_team = exact_median(
+        stops, ["race_year", "constructor_id"], "milliseconds", "median_ms", count="stops"
+    )
     rank = F.rank().over(Window.partitionBy("race_year").orderBy(F.asc_nulls_last("median_ms")))
     return per_team.select("race_year", "constructor_id", "stops", "median_ms", rank.alias("rank"))
 

@@ -118,27 +118,44 @@ def orphan_references(raw: dict[str, DataFrame]) -> DataFrame:
     """For each foreign key: rows, NULL values and values missing from the target.
 
     ``raw`` maps table names to raw DataFrames. Exactly one row per reference.
+    Every table is read once for all its keys, whose values are counted before
+    they are looked up.
     """
-    rows = []
-    for table, column, target, target_id in REFERENCES:
-        values = raw[table].groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("n"))
-        known = raw[target].select(F.col(target_id).alias("_v")).distinct().withColumn(
-            "_known", F.lit(True)
-        )
-        rows.append(
-            values.join(known, "_v", "left").agg(
-                F.lit(table).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
-                F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("n"))), F.lit(0))
-                .cast("long").alias("null_rows"),
-                F.coalesce(
-                    F.sum(F.when(F.col("_v").isNotNull() & F.col("_known").isNull(), F.col("n"))),
-                    F.lit(0),
-                ).cast("long").alias("orphan_rows"),
+    def ids(table: str, columns: list[tuple[str, str]]) -> DataFrame:
+        """(column_name, target, id) for each row of a table and each of its (column, target)."""
+        return raw[table].select(F.inline(F.array(*(
+            F.struct(
+                F.lit(column).alias("column_name"), F.lit(target).alias("target"),
+                F.col(column).cast("long").alias("id"),
             )
+            for column, target in columns
+        ))))
+
+    values, known, wanted = [], [], []
+    for table in dict.fromkeys(reference[0] for reference in REFERENCES):
+        keys = [(column, target) for name, column, target, _ in REFERENCES if name == table]
+        values.append(
+            ids(table, keys).groupBy("column_name", "target", "id").agg(F.count("*").alias("n"))
+            .withColumn("table_name", F.lit(table))
         )
-    return reduce(DataFrame.unionByName, rows)
+        wanted += [F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name")) for c, _ in keys]
+    for target, target_id in dict.fromkeys(reference[2:] for reference in REFERENCES):
+        known.append(ids(target, [(target_id, target)]).select("target", "id").distinct())
+    found = reduce(DataFrame.unionByName, known).withColumn("known", F.lit(True))
+    orphan = F.col("id").isNotNull() & F.col("known").isNull()
+    totals = (
+        reduce(DataFrame.unionByName, values)
+        .join(found, ["target", "id"], "left")
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.sum("n").alias("rows"),
+            F.sum(F.when(F.col("id").isNull(), F.col("n"))).alias("null_rows"),
+            F.sum(F.when(orphan, F.col("n"))).alias("orphan_rows"),
+        )
+    )
+    spark = totals.sparkSession
+    references = spark.range(1).select(F.inline(F.array(*wanted)))
+    return references.join(totals, ["table_name", "column_name"], "left").na.fill(0)
 
 
 def duplicate_rows_report(raw: dict[str, DataFrame]) -> DataFrame:

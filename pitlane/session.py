@@ -8,7 +8,6 @@ we create a local folder and register it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -81,12 +80,3 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     removed by the library, because returned DataFrames read from it lazily.
     """
     return f"{shared_root(spark)}/pitlane/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used by Python I/O."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -77,22 +77,6 @@ def read_parquet(
     return reader.parquet(path)
 
 
-def read_partition(
-    spark: SparkSession,
-    root: str,
-    column: str,
-    value,
-    schema: StructType | str | None = None,
-) -> DataFrame:
-    """Read one partition of a partitioned Parquet table by its folder.
-
-    The result lacks the partition column, as the folder is read as a table of
-    its own. Reading the root with a filter on the column is usually better: it
-    prunes the same folders and keeps the column.
-    """
-    return read_parquet(spark, f"{root.rstrip('/')}/{column}={value}", schema)
-
-
 @dataclass(frozen=True)
 class RawSource:
     """Where one raw dataset lives and how it is laid out.

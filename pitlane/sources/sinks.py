@@ -44,11 +44,6 @@ def _rebalanced(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.hint("rebalance", shuffle_partitions, *columns)
 
 
-def write_new_parquet(df: DataFrame, path: str) -> None:
-    """Create a table; fail without touching anything if the path exists."""
-    write_parquet(df, path, mode="errorifexists")
-
-
 def replace_partitions(df: DataFrame, path: str, partition_by: str | Sequence[str]) -> None:
     """Replace only the partitions present in ``df``; leave all others alone.
 

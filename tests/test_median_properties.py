@@ -21,6 +21,5 @@ def test_median_matches_numpy(spark, rows):
     want = {}
     for g in {g for g, _ in rows}:
         values = [v for k, v in rows if k == g and v is not None]
-        if values:
-            want[g] = float(np.median(values))
+        want[g] = float(np.median(values)) if values else None
     assert got == want

@@ -5,7 +5,7 @@ import pytest
 from pitlane.operators.dedupe import asc_nulls_last, first_per_key
 from pitlane.operators.joins import cross_join, join_on_key
 from pitlane.operators.profiling import describe_columns
-from pitlane.operators.transforms import conform, rename_columns, sort_ascending
+from pitlane.operators.transforms import conform, sort_ascending
 
 
 def test_conform_fails_on_a_misspelt_column(spark):
@@ -13,8 +13,6 @@ def test_conform_fails_on_a_misspelt_column(spark):
     assert conform(df, {"circuit_id": "circuitId"}).columns == ["circuit_id"]
     with pytest.raises(Exception):
         conform(df, {"circuit_id": "circuitIdd"}).collect()
-    with pytest.raises(ValueError):
-        rename_columns(df, {"lat": "latitude"})
 
 
 def test_join_prefixes_clashing_columns(spark):
@@ -77,35 +75,13 @@ def test_exact_median_odd_even_and_nulls(spark):
         "g STRING, v INT",
     )
     got = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
-    assert got == {"a": 3.0, "b": 4.0, "d": 7.0}
+    assert got == {"a": 3.0, "b": 4.0, "c": None, "d": 7.0}
 
 
-def test_filter_forms_agree_and_sorts_order(spark):
-    from pitlane.operators.transforms import (
-        add_audit_columns,
-        sort_descending,
-        where_all,
-        where_below,
-        where_equals,
-        where_equals_ignore_case,
-    )
+def test_audit_stamps(spark):
+    from pitlane.operators.transforms import add_audit_columns
 
-    # Made-up races for the test, with NULLs and case variants.
-    df = spark.createDataFrame(
-        [(1, 2021, 3, "Abu Dhabi Grand Prix", 10.0), (2, 2021, 7, "abu dhabi grand prix", None),
-         (3, 2020, 1, "Other", 25.0), (4, None, 2, None, 25.0)],
-        "race_id INT, race_year INT, round INT, name STRING, points DOUBLE",
-    )
-    sql_form = {r.race_id for r in df.where("race_year = 2021 AND round < 5").collect()}
-    column_form = {
-        r.race_id for r in where_all(where_equals(df, "race_year", 2021), "round < 5").collect()
-    }
-    assert sql_form == column_form == {1}
-    assert {r.race_id for r in where_below(df, "round", 3).collect()} == {3, 4}
-    assert {r.race_id for r in where_equals_ignore_case(df, "name", "ABU DHABI GRAND PRIX")
-            .collect()} == {1, 2}
-    ordered = [r.race_id for r in sort_descending(df, "points", "race_id").collect()]
-    assert ordered == [3, 4, 1, 2]
+    df = spark.range(3)
     stamped = add_audit_columns(df, "live").select("data_source", "ingestion_date").distinct()
     assert stamped.count() == 1 and stamped.first().data_source == "live"
     assert add_audit_columns(df).first().data_source == ""

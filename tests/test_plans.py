@@ -48,6 +48,17 @@ def test_settled_laps_need_one_shuffle_for_per_driver_stats(spark, capsys):
     assert text.count("Exchange") == 1
 
 
+def test_stints_move_laps_once(spark, capsys):
+    text = tree(plan_text(laps.stint_summary_job(spark, data_dir("sf0.01")), capsys))
+    assert text.count("Exchange") == 1
+
+
+def test_foreign_key_checks_read_each_large_table_once(spark, capsys):
+    text = plan_text(quality.orphan_references_job(spark, data_dir("sf0.01")), capsys)
+    for table in ("results", "qualifying", "pit_stops", "lap_times"):
+        assert len(re.findall(rf"Location: .*/{table}\.parquet\]", text)) == 1
+
+
 def test_race_partition_read_opens_one_folder(spark, tmp_path):
     root = str(tmp_path / "processed")
     ingest(spark, "results", parquet_layout(data_dir("sf0.001"))["results"], root)

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitlane.plans import ingest
-from pitlane.sources import read_csv, read_json, read_parquet, read_partition, schemas
-from pitlane.sources.sinks import replace_partitions, write_new_parquet, write_parquet
+from pitlane.sources import read_csv, read_json, read_parquet, schemas
+from pitlane.sources.sinks import replace_partitions, write_parquet
 from tests.helpers import data_dir
 
 
@@ -103,17 +103,9 @@ def test_replace_partitions_leaves_others(spark, tmp_path):
 def test_create_only_write_fails_when_present(spark, tmp_path):
     path = str(tmp_path / "t")
     df = spark.createDataFrame([(1,)], "k INT")
-    write_new_parquet(df, path)
+    write_parquet(df, path, mode="errorifexists")
     with pytest.raises(Exception, match="ALREADY_EXISTS|already exists"):
-        write_new_parquet(df, path)
-
-
-def test_partition_path_read_omits_column(spark, tmp_path):
-    path = str(tmp_path / "t")
-    write_parquet(spark.createDataFrame([(1, "a"), (2, "b")], "k INT, v STRING"), path,
-                  partition_by="k")
-    df = read_partition(spark, path, "k", 2)
-    assert df.columns == ["v"] and [r.v for r in df.collect()] == ["b"]
+        write_parquet(df, path, mode="errorifexists")
 
 
 def test_ingest_rerun_replaces_rows(spark, tmp_path):
