@@ -58,10 +58,11 @@ def _fingerprints(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array(
-                [fingerprint(text.as_py(), shingle_words) for text in batch.column(1)], np.uint64
+                [fingerprint(text.as_py(), shingle_words) for text in batch.column("text")], np.uint64
             )
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(prints.view(np.int64))], ["id", "fingerprint"]
+                [batch.column("id"), batch.column("version"), pa.array(prints.view(np.int64))],
+                ["id", "version", "fingerprint"],
             )
 
     return run
@@ -138,25 +139,19 @@ def fingerprint_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     return pairs.select("members").mapInArrow(_links(radius), "src long, dst long").distinct()
 
 
-def near_duplicate_groups(
+def _grouped(
     docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
+    id_col: str,
+    text_col: str,
     shingle_words: int = SHINGLE_WORDS,
     radius: int = RADIUS,
 ) -> DataFrame:
-    """Each row's (``id_col``, fingerprint, component_id).
-
-    ``component_id`` is the smallest id reachable over links of at most
-    ``radius`` differing bits. A null text counts as empty; empty texts share
-    the zero fingerprint and so one group. Repeated rows are all returned. Rows
-    without an id take part, but never name a group unless all its rows lack one.
-    """
+    """(id, version, fingerprint, component_id); ``version`` is a hash of the text."""
     ids = docs.schema[id_col].dataType.simpleString()
+    text = F.col(text_col)
     prints = saved(
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-            _fingerprints(shingle_words), f"id {ids}, fingerprint long"
-        ),
+        docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
+        .mapInArrow(_fingerprints(shingle_words), f"id {ids}, version long, fingerprint long"),
         "fingerprints",
     )
     links = saved(fingerprint_links(prints, radius), "fingerprint-links")
@@ -169,7 +164,21 @@ def near_duplicate_groups(
     groups = saved(groups, "fingerprint-groups")
     smallest = groups.groupBy("component").agg(F.min("first").alias("component_id"))
     named = groups.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
+    return prints.join(named, "fingerprint").select("id", "version", "fingerprint", "component_id")
+
+
+def near_duplicate_groups(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings
+) -> DataFrame:
+    """Each row's (``id_col``, fingerprint, component_id).
+
+    ``component_id`` is the smallest id reachable over links of at most
+    ``radius`` differing bits between fingerprints of ``shingle_words`` words. A null
+    text counts as empty; empty texts share the zero fingerprint and so one group.
+    Repeated rows are all returned. Rows without an id take part, but never name a
+    group unless all its rows lack one.
+    """
+    return _grouped(docs, id_col, text_col, **settings).select(
         F.col("id").alias(id_col), "fingerprint", "component_id"
     )
 
@@ -177,10 +186,15 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings
 ) -> DataFrame:
-    """``docs`` without those rows whose group holds a smaller id."""
-    groups = near_duplicate_groups(docs, id_col, text_col, **settings)
-    surplus = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(surplus, id_col, "left_anti").select(docs.columns)
+    """``docs`` without those rows whose group holds a smaller id.
+
+    Other texts under the same id are judged by themselves. A row without an id goes
+    if its group has one; what is equal in id and text stays or goes together.
+    """
+    groups = _grouped(docs, id_col, text_col, **settings)
+    surplus = groups.where("not id <=> component_id").select("id", "version").distinct()
+    same = docs[id_col].eqNullSafe(surplus["id"]) & (F.xxhash64(docs[text_col]) == surplus["version"])
+    return docs.join(surplus, same, "left_anti")
 
 
 def near_duplicate_groups_job(spark: SparkSession, source_dir: str) -> DataFrame:

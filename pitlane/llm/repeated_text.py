@@ -245,7 +245,8 @@ def remove_repeated_strings(
     total = text_bytes(docs, text_col)
     blocks = max(1, math.ceil(total / BLOCK_BYTES))
     steps = _Steps(length, max(0, math.ceil(math.log2(max(1, total / BUCKET_BYTES)))))
-    block = F.pmod(F.xxhash64(F.col(id_col)), F.lit(blocks)).cast("int")
+    # With the text, since an id may be missing or shared by many rows.
+    block = F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)).cast("int")
     texts = docs.select(
         block.alias("block"), F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")
     )

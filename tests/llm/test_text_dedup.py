@@ -142,3 +142,11 @@ def test_dropping_near_duplicates(spark):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+
+
+def test_dropping_rows_that_share_an_id_or_have_none(spark):
+    copied, other = "a text about boats that sail in the rain", "words on something else, in no way alike"
+    rows = [(1, copied, 0), (5, copied, 0), (5, other, 1), (5, copied, 2), (None, copied, 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, version int")
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert sorted(tuple(row) for row in kept.collect()) == [(1, copied, 0), (5, other, 1)]
