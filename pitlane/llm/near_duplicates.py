@@ -87,7 +87,8 @@ def spanning_links(prints: np.ndarray, radius: int) -> list[tuple[int, int]]:
         queue, rest = [rest[0]], rest[1:]
         while queue and len(rest):
             node = queue.pop()
-            near = np.bitwise_count(rest ^ node) <= radius
+            # Of signed numbers, bitwise_count would count the bits of the absolute value.
+            near = np.bitwise_count((rest ^ node).view(np.uint64)) <= radius
             if near.any():
                 reached = rest[near]
                 links.extend((int(node), int(other)) for other in reached)

@@ -118,7 +118,8 @@ def test_links_within_radius(spark, monkeypatch, slice_size):
     monkeypatch.setattr(near_duplicates, "SLICE", slice_size)
     rng = np.random.default_rng(0)
     centres = [int(x) for x in rng.integers(-2**63, 2**63, 30)]
-    prints = [c ^ sum(1 << int(b) for b in rng.choice(63, rng.integers(0, 6), False)) for c in centres for _ in range(12)]
+    prints = [c ^ sum(1 << int(b) for b in rng.choice(64, rng.integers(0, 6), False)) for c in centres for _ in range(12)]
+    prints = [(p + 2**63) % 2**64 - 2**63 for p in prints]
     table = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
     links = [(r.src, r.dst) for r in near_duplicates.fingerprint_links(table).collect()]
     assert all((a ^ b) % 2**64 and ((a ^ b) % 2**64).bit_count() <= 3 for a, b in links)
@@ -133,6 +134,12 @@ def test_links_within_radius(spark, monkeypatch, slice_size):
     assert len(set(zip(roots, want))) == len(set(roots)) == len(set(want))
 
 
+@pytest.mark.parametrize("bits, linked", [((0, 63), True), ((61, 62, 63), True), ((60, 61, 62, 63), False)])
+def test_links_count_the_highest_bit(bits, linked):
+    other = sum(1 << b for b in bits) - 2**64
+    assert bool(near_duplicates.spanning_links(np.array([0, other]), 3)) == linked
+
+
 def test_dropping_near_duplicates(spark):
     docs = spark.createDataFrame(documents(1), SCHEMA)
     groups = near_duplicates.near_duplicate_groups(docs).collect()
