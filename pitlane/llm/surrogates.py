@@ -35,7 +35,12 @@ SYLLABLES = {
     "cyrillic": ("ба", "ден", "фер", "гол", "хар", "кин", "лор", "мар", "нел", "пос", "рин", "сол", "там", "вен", "вил", "зан"),
 }
 
-_WORD = r"[^\W\d_]+(?:[-'’][^\W\d_]+)*"
+# Small words inside surnames.
+PARTICLES = ("al", "bin", "da", "de", "del", "den", "der", "di", "dos", "du", "la", "le", "van", "von", "zu")
+
+PART = re.compile(r"[^\W\d_]+")
+# A word without the ending of a possessive.
+WORD = re.compile(r"[^\W\d_]+(?:[-'’](?![sS]\b)[^\W\d_]+)*")
 NUMBER = re.compile(
     r"(?<!\w)(?:"
     r"(?P<ip>\d{1,3}(?:\.\d{1,3}){3})"
@@ -44,21 +49,54 @@ NUMBER = re.compile(
     r"|(?P<account>\d(?:[ -]?\d){12,18})"
     r")(?!\w)"
 )
-PERSON = re.compile(
-    rf"\b(?P<title>{'|'.join(MALE_TITLES + FEMALE_TITLES)})\b\.? (?P<names>{_WORD}(?: {_WORD})?)"
+TITLE = re.compile(rf"\b(?P<title>{'|'.join(MALE_TITLES + FEMALE_TITLES)})\b\.?")
+# The next name after a title or name, over initials and particles.
+NAME = re.compile(
+    rf"[^\S\n]+(?:(?:(?:[^\W\d_]\.)+|[^\W\d_]|{'|'.join(PARTICLES)})[^\S\n]+)*(?P<name>{WORD.pattern})"
 )
 LOCAL_PART = re.compile(r"[\w.+-]+$")
 DOMAIN = re.compile(r"[\w-]+(?:\.[\w-]+)+")
 
 ENTITY = "kind: string, value: string"
+NAME_KINDS = ("given_m", "given_f", "surname")
 
 
-def find_entities(text: str) -> list[tuple[int, int, str, str]]:
-    """(start, end, kind, original) of all personal data, by start and without overlaps.
+def find_names(text: str) -> list[tuple[int, int, str, str]]:
+    """(start, end, kind, name) of the names after titles and of their other mentions in ``text``.
 
-    Names are found after a title and with a capital letter; the last one is
-    the surname.
+    Names are all capitalised words after a title; the last one is the surname.
+    Initials stay. A name counts as what it was at first, so that "Mr John" is
+    the "Mr John Smith" before him. Names are given in title case.
     """
+    first: dict[str, str] = {}
+    titled: dict[int, str] = {}
+    for title in TITLE.finditer(text):
+        gender = "m" if title["title"] in MALE_TITLES else "f"
+        names, at = [], title.end()
+        while (match := NAME.match(text, at)) and len(match["name"]) > 1 and match["name"][0].isupper():
+            if TITLE.fullmatch(match["name"]):
+                break
+            names.append((match.start("name"), match["name"].title()))
+            at = match.end()
+        for n, (start, name) in enumerate(names, 1):
+            kind = "surname" if n == len(names) else f"given_{gender}"
+            if first.get(name) in ("surname", f"given_{gender}"):
+                kind = first[name]
+            titled[start] = kind
+            first.setdefault(name, kind)
+    found = []
+    for match in WORD.finditer(text) if first else ():
+        # Of a compound that isn't a name itself, its parts may be.
+        whole = match.group().title() in first
+        for part in [match] if whole else PART.finditer(text, *match.span()):
+            name = part.group().title()
+            if name in first and part.group()[0].isupper():
+                found.append((*part.span(), titled.get(part.start(), first[name]), name))
+    return found
+
+
+def find_entities(text: str) -> list[tuple[int, int, str, str]]:
+    """(start, end, kind, original) of all personal data, by start and without overlaps."""
     found = [(m.start(), m.end(), m.lastgroup, m.group()) for m in NUMBER.finditer(text)]
     at = text.find("@")
     while at >= 0:
@@ -66,17 +104,7 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
         if local and domain:
             found.append((local.start(), domain.end(), "email", text[local.start():domain.end()]))
         at = text.find("@", at + 1)
-    for match in PERSON.finditer(text):
-        gender = "m" if match["title"] in MALE_TITLES else "f"
-        start = match.start("names")
-        names = match["names"].split(" ")
-        if len(names) == 2 and not names[1][0].isupper():
-            names.pop()
-        if names[0][0].isupper():
-            if len(names) == 2:
-                found.append((start, start + len(names[0]), f"given_{gender}", names[0]))
-                start += len(names[0]) + 1
-            found.append((start, start + len(names[-1]), "surname", names[-1]))
+    found += find_names(text)
     found.sort(key=lambda f: (f[0], -f[1]))
     kept, end = [], 0
     for entity in found:
@@ -125,8 +153,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         names = GIVEN_NAMES[kind[-1], script]
         return names[draw.below(len(names))]
     if kind == "surname":
-        name = "".join(SYLLABLES[script][draw.below(16)] for _ in range(3 + attempt // 4)).capitalize()
-        return name.upper() if len(value) > 1 and value.isupper() else name
+        return "".join(SYLLABLES[script][draw.below(16)] for _ in range(3 + attempt // 4)).capitalize()
     if kind == "email":
         # Domains under example.com belong to nobody.
         return f"{draw.like(value.partition('@')[0])}@{draw.like('mail0')}.example.com"
@@ -203,7 +230,10 @@ def _replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 parts, at = [], 0
                 entities = find_entities(text)
                 for start, end, kind, value in entities:
-                    parts += [text[at:start], names[kind, value]]
+                    name = names[kind, value]
+                    if kind in NAME_KINDS and text[start:end].isupper():
+                        name = name.upper()
+                    parts += [text[at:start], name]
                     at = end
                 text = "".join([*parts, text[at:]])
             counts.append(len(entities) if pairs else 0)

@@ -83,6 +83,27 @@ def test_surrogates_are_consistent_and_distinct(spark, monkeypatch):
     assert surrogates.replace_personal_data(docs.limit(0), KEY).count() == 0
 
 
+def test_surrogates_cover_all_names_and_mentions(spark):
+    # All people are made up for the test.
+    text = (
+        "Mr John Michael Smith left. Smith said so, and SMITH'S dog. Mrs Smith and Mr John F. Doe saw John. "
+        "Frau Ida von Berg's car; Berg-Haus, a smith. Herr Berg and Mrs O'Hara. O'Hara's hat."
+    )
+    docs = spark.createDataFrame([(1, text), (2, "Smith without a title")], "doc_id long, text string")
+    got = {r.document.doc_id: r.text for r in surrogates.replace_personal_data(docs, KEY).collect()}
+    name = r"([A-Z][a-z]+)"
+    match = re.fullmatch(
+        rf"Mr {name} {name} {name} left\. {name} said so, and ([A-Z]+)'S dog\. Mrs {name} and Mr {name} F\. {name} saw {name}\. "
+        rf"Frau {name} von {name}'s car; {name}-Haus, a smith\. Herr {name} and Mrs {name}\. {name}'s hat\.",
+        got[1],
+    )
+    john, michael, smith, again, upper, wife, john2, doe, john3, ida, berg, berg2, berg3, hara, hara2 = match.groups()
+    assert smith == again == wife == upper.capitalize() and john == john2 == john3
+    assert berg == berg2 == berg3 and hara == hara2
+    assert not {john, michael, smith, doe, ida, berg, hara} & {"John", "Michael", "Smith", "Doe", "Ida", "Berg", "Hara"}
+    assert got[2] == "Smith without a title"
+
+
 def test_tool_calls(spark):
     # Conversations, calls and results are made up for the test.
     calls = [
