@@ -23,13 +23,16 @@ from pitlane.llm.tables import read_table, saved
 # Titles before a name, by the gender that they state.
 MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа")
-# Given names by gender and script.
+# Given names by gender and script, and endings of made-up ones for when these are taken.
 GIVEN_NAMES = {
     ("m", "latin"): ("Adam", "Bruno", "Daniel", "Felix", "Hugo", "Leon", "Martin", "Oscar", "Simon", "Victor"),
     ("f", "latin"): ("Alice", "Clara", "Diana", "Emma", "Julia", "Laura", "Maria", "Nora", "Sara", "Vera"),
     ("m", "cyrillic"): ("Антон", "Борис", "Виктор", "Иван", "Максим", "Олег", "Павел", "Роман"),
     ("f", "cyrillic"): ("Анна", "Вера", "Дарья", "Елена", "Мария", "Нина", "Ольга", "София"),
 }
+GIVEN_ENDINGS = {
+    ("m", "latin"): "bert", ("f", "latin"): "lina", ("m", "cyrillic"): "слав", ("f", "cyrillic"): "лина",
+}
 SYLLABLES = {
     "latin": ("ba", "den", "fer", "gol", "har", "kin", "lor", "mar", "nel", "pos", "rin", "sol", "tam", "ven", "wil", "zan"),
     "cyrillic": ("ба", "ден", "фер", "гол", "хар", "кин", "лор", "мар", "нел", "пос", "рин", "сол", "там", "вен", "вил", "зан"),
@@ -149,11 +152,13 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The stand-in for ``value``; further attempts give others."""
     draw = Draw(key, kind, value, attempt)
     script = "cyrillic" if re.search("[а-яё]", value.lower()) else "latin"
-    if kind.startswith("given"):
-        names = GIVEN_NAMES[kind[-1], script]
-        return names[draw.below(len(names))]
-    if kind == "surname":
-        return "".join(SYLLABLES[script][draw.below(16)] for _ in range(3 + attempt // 4)).capitalize()
+    if kind in NAME_KINDS:
+        ending = ""
+        if kind != "surname":
+            names, ending = GIVEN_NAMES[kind[-1], script], GIVEN_ENDINGS[kind[-1], script]
+            if attempt == 0:
+                return names[draw.below(len(names))]
+        return "".join(SYLLABLES[script][draw.below(16)] for _ in range(3 + attempt // 4)).capitalize() + ending
     if kind == "email":
         # Domains under example.com belong to nobody.
         return f"{draw.like(value.partition('@')[0])}@{draw.like('mail0')}.example.com"
@@ -193,10 +198,7 @@ def _draw(key: bytes):
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
-    """(kind, value, surrogate) for distinct ``entities``, with no surrogate used twice in a kind.
-
-    Given names are the exception: they are few, and the surname tells people apart.
-    """
+    """(kind, value, surrogate) for distinct ``entities``, with no surrogate used twice in a kind."""
     settled = None
     drawn = entities.withColumn("attempt", F.lit(0))
     schema = "kind string, value string, attempt int, surrogate string"
@@ -212,7 +214,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         ranked = everyone.join(
             owners.withColumnRenamed("look", "surrogate"), ["kind", "surrogate"]
         )
-        free = F.col("kind").startswith("given") | (F.col("owner") == F.struct("attempt", "value"))
+        free = F.col("owner") == F.struct("attempt", "value")
         ranked = saved(ranked.withColumn("free", free).drop("owner"), "surrogate-owners")
         settled = ranked.where("free").drop("free")
         drawn = ranked.where("not free").withColumn("attempt", F.col("attempt") + 1)

@@ -104,6 +104,18 @@ def test_surrogates_cover_all_names_and_mentions(spark):
     assert got[2] == "Smith without a title"
 
 
+def test_given_names_stay_apart(spark):
+    # All people are made up for the test.
+    men = [*surrogates.GIVEN_NAMES["m", "latin"], *(f"Jo{a}{b}" for a in "abcdef" for b in "klmnop")]
+    entities = spark.createDataFrame(
+        [("given_m", n) for n in men] + [("given_f", n) for n in ("Анна", "Вера", "Зоя")], "kind string, value string"
+    )
+    got = {r.value: r.surrogate for r in surrogates.assign_surrogates(entities, KEY).collect()}
+    assert len(got) == len(set(got.values())) == len(men) + 3
+    assert not set(got) & set(got.values())
+    assert all(re.fullmatch("[А-Я][а-я]+", got[n]) for n in ("Анна", "Вера", "Зоя"))
+
+
 def test_tool_calls(spark):
     # Conversations, calls and results are made up for the test.
     calls = [
