@@ -49,35 +49,81 @@ def argument_problems(arguments: Column, parameters: Column) -> Column:
     )
 
 
+def chain_starts(single: DataFrame) -> DataFrame:
+    """(conversation, call, start, distance) for calls with one need each.
+
+    Following the needs from ``call``, ``start`` is the first call that isn't in
+    ``single`` (conversation, call, need). Every round doubles the distance
+    covered. Calls that lead into a cycle are left out.
+    """
+    chains = single.select("conversation", "call", F.col("need").alias("start"), F.lit(1).alias("distance"))
+    chains = saved(chains, "call-chains")
+    before = None
+    while True:
+        beyond = chains.select(
+            "conversation", F.col("call").alias("start"), F.col("start").alias("next"), F.col("distance").alias("more")
+        )
+        chains = saved(
+            chains.select("conversation", "call", "start", "distance")
+            .join(beyond, ["conversation", "start"], "left")
+            .select(
+                "conversation",
+                "call",
+                F.when(F.col("more").isNull(), F.col("start")).otherwise(F.col("next")).alias("start"),
+                (F.col("distance") + F.coalesce("more", F.lit(0))).alias("distance"),
+                F.col("more").isNotNull().alias("moved"),
+            ),
+            "call-chains",
+        )
+        moved = chains.where("moved").count()
+        # Each round some chain ends, unless only cycles are left.
+        if moved in (0, before):
+            return chains.where("not moved").drop("moved")
+        before = moved
+
+
 def call_steps(calls: DataFrame) -> DataFrame:
     """(conversation, call, step) so that each call comes after all those it needs.
 
     Calls that need nothing have step 0. Calls in a cycle, and those that need
-    one or an unknown call, are left out. Takes as many rounds as the longest
-    chain of calls.
+    one or an unknown call, are left out. Chains of calls with one need each take
+    rounds by the logarithm of their length; besides, there are as many rounds as
+    calls with several needs follow each other.
     """
-    needs = calls.select("conversation", "call", F.explode("needs").alias("need")).distinct()
-    needs = saved(needs, "call-needs")
+    keys = ["conversation", "call"]
+    needs = saved(calls.select(*keys, F.explode("needs").alias("need")).distinct(), "call-needs")
+    counted = needs.groupBy(*keys).agg(F.count("*").alias("open"), F.min("need").alias("need"))
+    chains = chain_starts(counted.where("open = 1"))
+    # Calls with several needs wait for the starts of the chains that they need.
+    starts = saved(
+        needs.join(counted.where("open > 1").select(*keys), keys, "left_semi")
+        .join(chains.withColumnRenamed("call", "need"), ["conversation", "need"], "left")
+        .groupBy(*keys, F.coalesce("start", "need").alias("need"))
+        .agg((F.max(F.coalesce("distance", F.lit(0))) + 1).alias("distance")),
+        "call-starts",
+    )
     ready = calls.where(F.coalesce(F.size("needs"), F.lit(0)) <= 0)
-    ready = saved(ready.select("conversation", "call", F.lit(0).alias("step")), "call-steps")
+    ready = saved(ready.select(*keys, F.lit(0).alias("step")), "call-steps")
     placed = ready
-    waiting = needs.groupBy("conversation", "call").agg(F.count("*").alias("open"))
-    step = 0
-    while not ready.isEmpty():
-        step += 1
+    waiting = starts.groupBy(*keys).agg(F.count("*").alias("open"), F.lit(0).alias("step"))
+    while not (ready.isEmpty() or waiting.isEmpty()):
         met = (
-            needs.join(ready.withColumnRenamed("call", "need"), ["conversation", "need"])
-            .groupBy("conversation", "call").agg(F.count("*").alias("met"))
+            starts.join(ready.withColumnRenamed("call", "need"), ["conversation", "need"])
+            .groupBy(*keys).agg(F.count("*").alias("met"), F.max(F.col("step") + F.col("distance")).alias("reached"))
         )
         waiting = saved(
-            waiting.join(met, ["conversation", "call"], "left")
-            .select("conversation", "call", (F.col("open") - F.coalesce("met", F.lit(0))).alias("open")),
+            waiting.join(met, keys, "left").select(
+                *keys,
+                (F.col("open") - F.coalesce("met", F.lit(0))).alias("open"),
+                F.greatest("step", "reached").alias("step"),
+            ),
             "call-waiting",
         )
-        ready = waiting.where("open = 0").select("conversation", "call", F.lit(step).alias("step"))
+        ready = waiting.where("open = 0").select(*keys, "step")
         waiting = waiting.where("open > 0")
         placed = placed.unionByName(ready)
-    return placed
+    chained = chains.join(placed.withColumnRenamed("call", "start"), ["conversation", "start"])
+    return placed.unionByName(chained.select(*keys, (F.col("step") + F.col("distance")).alias("step")))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import re
 import pytest
 
 from pitlane.llm import surrogates, web_archive
-from pitlane.llm.tool_calls import link_tool_calls
+from pitlane.llm.tool_calls import call_steps, link_tool_calls
 from pitlane.session import new_work_dir
 
 KEY = b"key made up for the test"
@@ -156,3 +156,17 @@ def test_tool_calls(spark):
         ("c", "h"): ["no result", later], ("k", "a"): ["unexpected x"],
     }
     assert link_tool_calls(*(t.limit(0) for t in tables)).count() == 0
+
+
+def test_steps_of_chains_joins_and_cycles(spark):
+    # The calls are made up for the test.
+    rng = random.Random(0)
+    needs = {n: [n - 1] if n % 9 else rng.sample(range(n), min(n, 3)) for n in range(60)}
+    needs |= {100: [102], 101: [100], 102: [101], 103: [102], 104: [103, 5], 105: [999], 106: [105], 107: [107], 108: [None]}
+    want = {}
+    for n in range(60):
+        want[str(n)] = max((want[str(m)] + 1 for m in needs[n]), default=0)
+    rows = [("c", str(n), [m if m is None else str(m) for m in ms]) for n, ms in needs.items()]
+    calls = spark.createDataFrame(rows, "conversation string, call string, needs array<string>")
+    got = call_steps(calls).collect()
+    assert len(got) == 60 and {r.call: r.step for r in got} == want
