@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,3 +51,27 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def text_bytes(docs: DataFrame, text_col: str) -> int:
     """Total UTF-8 length of a text column, for sizing blocks and buckets."""
     return docs.agg(F.sum(F.octet_length(F.col(text_col)))).first()[0] or 0
+
+
+def saved_blocks(df: DataFrame, name: str, column: str) -> dict[int, str]:
+    """Writes ``df`` with a folder of the shared root for each value of ``column``, and lists these.
+
+    Tasks read the folders one at a time with ``read_block``, so a table that every
+    task needs neither passes through Spark's driver nor has to fit into memory.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.repartition(column).write.partitionBy(column).parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path).select(column).distinct()
+    return {value: f"{path}/{column}={value}" for (value,) in sorted(written.collect())}
+
+
+def dealt_by_size(df: DataFrame, text_col: str, block_bytes: int) -> DataFrame:
+    """``df`` with a number ``block``: rows in groups of about ``block_bytes`` of text, by their hash."""
+    blocks = max(1, math.ceil(text_bytes(df, text_col) / block_bytes))
+    return df.withColumn("block", F.pmod(F.xxhash64(*df.columns), F.lit(blocks)).cast("int"))
+
+
+def read_block(folder: str) -> pa.Table:
+    """The rows of one folder of ``saved_blocks``, for use in tasks."""
+    system, path = fs.FileSystem.from_uri(folder)
+    return pq.read_table(path, filesystem=system, partitioning=None)
