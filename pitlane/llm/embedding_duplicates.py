@@ -87,10 +87,10 @@ def cells(vectors: np.ndarray, min_cosine: float, tables: int, visits: int) -> n
     return numbers
 
 
-def unit_vectors(vectors: list) -> tuple[np.ndarray, np.ndarray]:
+def unit_vectors(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """Which of ``vectors`` (of one length) have a direction, and their unit vectors."""
     # Missing components become NaN.
-    values = np.array(vectors, np.float64)
+    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
     with np.errstate(all="ignore"):
         # The largest component goes first, or squares could overflow or vanish.
         values = values / np.abs(values).max(axis=1, keepdims=True)
@@ -107,7 +107,7 @@ def _encode(min_cosine: float, tables: int, visits: int):
             sizes = batch.column("vector").value_lengths().to_numpy(zero_copy_only=False)
             for size in np.unique(sizes[sizes > 0]):
                 part = batch.take(np.flatnonzero(sizes == size))
-                good, vectors = unit_vectors(part.column("vector").to_pylist())
+                good, vectors = unit_vectors(part.column("vector"))
                 numbers = cells(vectors, min_cosine, tables, visits).reshape(len(vectors), -1)
                 part = part.filter(pa.array(good))
                 yield pa.RecordBatch.from_arrays(
@@ -141,7 +141,7 @@ def _compare(min_cosine: float, tables: int, visits: int):
                 members = members.values
                 ids, copies, side = (members.field(name).to_numpy() for name in ("vec", "copies", "slice"))
                 numbers = members.field("cells").flatten().to_numpy().reshape(len(ids), tables, 1 + visits)
-                _, vectors = unit_vectors(members.field("vector").to_pylist())
+                _, vectors = unit_vectors(members.field("vector"))
                 home = (numbers[:, :, 0] == cell.as_py()).any(axis=1)
                 linked = vectors @ vectors.T >= min_cosine
                 linked &= home[:, None] | home
