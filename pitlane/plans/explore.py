@@ -18,6 +18,7 @@ from pitlane.operators.joins import cross_join, join_on_key
 from pitlane.operators.profiling import cross_join_cardinality, describe_columns
 from pitlane.operators.transforms import sort_ascending
 from pitlane.plans.ingest import Tables
+from pitlane.plans.sql_snippets import RACE_TS
 
 VENUE_RACE_COLUMNS = ("circuits_name", "location", "country", "race_id", "round")
 
@@ -172,6 +173,35 @@ def describe_columns_job(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# Processed races and circuits without their audit columns.
+_RACES = f"""(
+  SELECT raceId AS race_id, year AS race_year, round, circuitId AS circuit_id, name,
+         {RACE_TS} AS race_timestamp
+  FROM races
+)"""
+_CIRCUITS = """(
+  SELECT circuitId AS circuit_id, circuitRef AS circuit_ref, name, location, country,
+         lat AS latitude, lng AS longitude, alt AS altitude
+  FROM circuits
+)"""
+
+# Reference queries for the filters, without audit columns.
+CIRCUITS_BELOW_ID_SQL = f"SELECT * FROM {_CIRCUITS} WHERE circuit_id < 70"
+RACES_IN_SEASON_SQL = f"SELECT * FROM {_RACES} WHERE race_year = 2021"
+EARLY_SEASON_RACES_SQL = f"{RACES_IN_SEASON_SQL} AND round < 5"
+
+# Reference queries for the anti join and the cross join, without audit columns.
+RACES_WITHOUT_CIRCUIT_SQL = f"""
+SELECT race_id, race_year, round, circuit_id, name AS races_name, race_timestamp
+FROM ({RACES_IN_SEASON_SQL}) r
+WHERE NOT EXISTS (SELECT 1 FROM ({CIRCUITS_BELOW_ID_SQL}) c WHERE c.circuit_id = r.circuit_id)
+"""
+RACE_CIRCUIT_PAIRS_SQL = f"""
+SELECT race_id, race_year, round, r.circuit_id AS races_circuit_id, r.name AS races_name, race_timestamp,
+       c.circuit_id, circuit_ref, c.name AS circuits_name, location, country, latitude, longitude, altitude
+FROM ({RACES_IN_SEASON_SQL}) r, ({CIRCUITS_BELOW_ID_SQL}) c
+"""
+
 _CIRCUITS_BELOW_70 = "(SELECT * FROM circuits WHERE circuitId < 70)"
 _RACES_2021 = "(SELECT * FROM races WHERE year = 2021)"
 

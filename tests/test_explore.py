@@ -21,6 +21,25 @@ def test_join_family_matches_reference(spark, name, job, sql):
     assert_same_rows(job(spark, data_dir(name)), duck(data_dir(name)), sql)
 
 
+WITHOUT_STAMPS = [
+    (explore.circuits_below_id_job, explore.CIRCUITS_BELOW_ID_SQL),
+    (explore.races_in_season_job, explore.RACES_IN_SEASON_SQL),
+    (explore.early_season_races_job, explore.EARLY_SEASON_RACES_SQL),
+    (explore.races_without_circuit_job, explore.RACES_WITHOUT_CIRCUIT_SQL),
+    (explore.race_circuit_pairs_job, explore.RACE_CIRCUIT_PAIRS_SQL),
+]
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", WITHOUT_STAMPS, ids=[c[0].__name__ for c in WITHOUT_STAMPS])
+def test_values_of_filters_and_joins(spark, name, job, sql):
+    df = job(spark, data_dir(name)).drop("data_source", "ingestion_date")
+    con = duck(data_dir(name))
+    assert df.columns == [column[0] for column in con.execute(sql).description]
+    assert df.count() > 0
+    assert_same_rows(df, con, sql)
+
+
 @pytest.mark.parametrize(
     "job", [explore.circuit_races_left_job, explore.circuit_races_full_job,
             explore.circuit_races_right_job]
