@@ -40,3 +40,9 @@ def replace_current(df: DataFrame, root: str) -> DataFrame:
     files = hadoop.FileContext.getFileContext(pointer.getFileSystem(settings).getUri(), settings)
     files.rename(draft, pointer, overwrite)
     return read_current(spark, root)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder. For folders that the same run has made, never for one that a caller names."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
