@@ -57,6 +57,72 @@ def pit_crew_ranking(pit_stops: DataFrame, results: DataFrame, calendar: DataFra
     return per_team.select("race_year", "constructor_id", "stops", "median_ms", rank.alias("rank"))
 
 
+CLOCK_REGEX = "^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+# Stops are looked up by the stretches of time that they touch.
+STRETCH_MS = 60_000
+
+
+def pit_lane_overlaps(pit_stops: DataFrame) -> DataFrame:
+    """Pairs of different drivers' stops in one race that share some time.
+
+    Of two such stops the later one begins while the other lasts. Each stop is
+    therefore listed under every minute that it touches, and meets only the stops
+    that begin in one of these: no stop is compared with all others of its race.
+    A pair is found once, however long both last. Stops without a valid clock time
+    are left out.
+    """
+    h, m, s = (F.regexp_extract("time", CLOCK_REGEX, i).cast("long") for i in (1, 2, 3))
+    stops = (
+        distinct_stops(pit_stops)
+        .where(F.col("time").rlike(CLOCK_REGEX) & (F.col("milliseconds") > 0) & F.col("driver_id").isNotNull())
+        .select("race_id", "driver_id", "stop", (1000 * (60 * (60 * h + m) + s)).alias("begin"), "milliseconds")
+        .withColumn("end", F.col("begin") + F.col("milliseconds"))
+        .drop("milliseconds")
+    )
+    first = F.floor(F.col("begin") / STRETCH_MS)
+    touched = F.sequence(first, F.floor((F.col("end") - 1) / STRETCH_MS))
+    lasting = stops.select(
+        "race_id", F.explode(touched).alias("stretch"),
+        *(F.col(name).alias(f"other_{name}") for name in ("driver_id", "stop", "begin", "end")),
+    )
+    meet = stops.withColumn("stretch", first).join(lasting, ["race_id", "stretch"]).where(
+        (F.col("other_end") > F.col("begin"))
+        & (F.col("driver_id") != F.col("other_driver_id"))
+        # Of stops that begin together, the smaller driver id counts as the earlier one.
+        & (F.struct("other_begin", "other_driver_id") < F.struct("begin", "driver_id"))
+    )
+    swap = F.col("driver_id") < F.col("other_driver_id")
+
+    def either(name: str, smaller: bool) -> F.Column:
+        own, other = F.col(name), F.col(f"other_{name}")
+        return F.when(swap == F.lit(smaller), own).otherwise(other)
+
+    return meet.select(
+        "race_id",
+        either("driver_id", True).alias("driver_a"), either("stop", True).alias("stop_a"),
+        either("driver_id", False).alias("driver_b"), either("stop", False).alias("stop_b"),
+        (F.least("end", "other_end") - F.col("begin")).alias("overlap_ms"),
+    )
+
+
+def pit_lane_overlaps_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cars that stood in the pits at the same time."""
+    return pit_lane_overlaps(Tables.from_parquet(spark, source_dir).processed("pit_stops"))
+
+
+# Reference query for pit_lane_overlaps.
+PIT_LANE_OVERLAPS_SQL = """
+WITH s AS (
+  SELECT *, epoch_ms(CAST('1970-01-01 ' || time AS TIMESTAMP)) AS begin_ms FROM (SELECT DISTINCT * FROM pit_stops)
+  WHERE regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+)
+SELECT a.raceId AS race_id, a.driverId AS driver_a, a.stop AS stop_a, b.driverId AS driver_b, b.stop AS stop_b,
+       least(a.begin_ms + a.milliseconds, b.begin_ms + b.milliseconds) - greatest(a.begin_ms, b.begin_ms) AS overlap_ms
+FROM s a JOIN s b ON a.raceId = b.raceId AND a.driverId < b.driverId
+WHERE least(a.begin_ms + a.milliseconds, b.begin_ms + b.milliseconds) > greatest(a.begin_ms, b.begin_ms)
+"""
+
+
 def pit_duration_check(pit_stops: DataFrame) -> DataFrame:
     """Distinct stops whose duration text is missing, malformed or disagrees with ms."""
     parsed = duration_ms("duration")

@@ -268,11 +268,16 @@ def win_streaks(entries_df: DataFrame) -> DataFrame:
     )
 
 
+def _nationalities(drivers: DataFrame) -> DataFrame:
+    """(driver_id, nationality) without outer white space and in lower case."""
+    trimmed = F.regexp_replace("nationality", r"\A\s+|\s+\z", "")
+    return drivers.select("driver_id", F.lower(trimmed).alias("nationality"))
+
+
 def points_by_nationality(entries_df: DataFrame, drivers: DataFrame) -> DataFrame:
     """Points per season and driver nationality (trimmed and lower-cased)."""
-    nat = drivers.select("driver_id", F.lower(F.regexp_replace("nationality", r"\A\s+|\s+\z", "")).alias("nationality"))
     return (
-        entries_df.join(nat, "driver_id", "inner")
+        entries_df.join(_nationalities(drivers), "driver_id", "inner")
         .groupBy("race_year", "nationality")
         .agg(
             F.count_distinct("driver_id").alias("drivers"),
@@ -281,6 +286,28 @@ def points_by_nationality(entries_df: DataFrame, drivers: DataFrame) -> DataFram
     )
 
 
+def points_cube(entries_df: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Entries, drivers and points for every combination of season, team and nationality.
+
+    Includes all subtotals and the grand total; by_season, by_team and by_nationality tell
+    which columns a row is grouped by. Entries are first added up per driver, so what
+    is repeated for the eight groupings grows with drivers and seasons, not with races.
+    """
+    axes = {"by_season": "race_year", "by_team": "constructor_id", "by_nationality": "nationality"}
+    per_driver = (
+        entries_df.join(_nationalities(drivers), "driver_id", "left")
+        .groupBy(*axes.values(), "driver_id")
+        .agg(F.count(F.lit(1)).alias("entries"), F.sum(F.col("points").cast("double")).alias("points"))
+    )
+    totals = per_driver.cube(*axes.values()).agg(
+        *((F.grouping(column) == 0).alias(name) for name, column in axes.items()),
+        F.sum("entries").alias("entries"),
+        F.count_distinct("driver_id").alias("drivers"),
+        F.sum("points").alias("points"),
+    )
+    return totals.select(*axes, *axes.values(), "entries", "drivers", "points")
+
+
 def youngest_winners(entries_df: DataFrame, drivers: DataFrame, k: int = 10) -> DataFrame:
     """The k youngest race winners by age in days, plus any ties with the k-th.
 
@@ -369,6 +396,12 @@ def points_by_nationality_job(spark: SparkSession, source_dir: str) -> DataFrame
     return points_by_nationality(e, t.processed("drivers"))
 
 
+def points_cube_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Points by season, team and nationality with every subtotal."""
+    t, _, e = _job_inputs(spark, source_dir)
+    return points_cube(e, t.processed("drivers"))
+
+
 def youngest_winners_job(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The youngest race winners, top k with ties."""
     t, _, e = _job_inputs(spark, source_dir, "position = 1")
@@ -505,3 +538,18 @@ WITH w AS (
 SELECT race_id, driver_id, age_days FROM (
   SELECT *, rank() OVER (ORDER BY age_days) AS r FROM w) WHERE r <= 10
 """
+
+# Reference query for points_cube: one query for each grouping.
+POINTS_CUBE_SQL = "\nUNION ALL\n".join(
+    f"""
+SELECT {season} AS by_season, {team} AS by_team, {nationality} AS by_nationality,
+       {"race_year" if season else "NULL"} AS race_year,
+       {"constructorId" if team else "NULL"} AS constructor_id,
+       {"nationality" if nationality else "NULL"} AS nationality,
+       count(*) AS entries, count(DISTINCT driverId) AS drivers, sum(points::DOUBLE) AS points
+FROM (SELECT e.*, lower(trim(d.nationality)) AS nationality
+      FROM {_E} e LEFT JOIN drivers d ON e.driverId = d.driverId)
+GROUP BY {", ".join([*["race_year"] * season, *["constructorId"] * team, *["nationality"] * nationality]) or "()"}
+"""
+    for season in (False, True) for team in (False, True) for nationality in (False, True)
+)
