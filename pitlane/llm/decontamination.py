@@ -15,13 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm.tables import read_table, saved
+from pitlane.llm.tables import dealt_by_size, read_block, read_table, saved_blocks
 
 WINDOW = 10
 # Documents with a larger share of hit words are dropped, not trimmed.
 MAX_COVERAGE = 0.5
-# UTF-8 bytes of item text in one automaton; a larger benchmark takes several passes.
+# UTF-8 bytes of item text in one automaton; a larger benchmark takes several.
 BLOCK_BYTES = 1 << 20
+# Documents that a task holds while several automata go over them.
+PIECE_BYTES = 64 << 20
 
 # Words are runs of digits, ASCII letters and characters beyond ASCII.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -160,44 +162,53 @@ _FOUND_ARROW = pa.struct([
 ])
 
 
-def _scan(items: list[tuple[str, str | None]], window: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = SuffixAutomaton(items, window)
-        for batch in batches:
-            rows = []
-            for text, before in zip(batch.column("text"), batch.column("found").to_pylist()):
-                words = split_words(text.as_py())
-                spans, names = automaton.scan(words)
-                if before:
-                    spans = merged(spans + [(s["start"], s["end"]) for s in before["spans"]])
-                    names |= set(before["items"])
-                rows.append({
-                    "n_words": len(words),
-                    "spans": [{"start": a, "end": b} for a, b in spans],
-                    "items": sorted(names),
-                })
-            yield batch.set_column(
-                batch.schema.get_field_index("found"), "found", pa.array(rows, _FOUND_ARROW)
-            )
+def _automaton(folder: str, window: int) -> SuffixAutomaton:
+    items = read_block(folder)
+    return SuffixAutomaton(list(zip(items.column("name").to_pylist(), items.column("text").to_pylist())), window)
 
-    return run
+
+def _in_pieces(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.Table]:
+    """The rows of all batches in tables of at least ``piece_bytes``, but for the last."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= piece_bytes:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
 
 
-def item_blocks(
-    benchmark: DataFrame, item_col: str, text_col: str, block_bytes: int
-) -> Iterator[list[tuple[str, str | None]]]:
-    """Benchmark items in lists of at most ``block_bytes`` of text, or of one longer item."""
-    block: list[tuple[str, str | None]] = []
-    size = 0
-    items = benchmark.select(F.col(item_col).cast("string"), F.col(text_col))
-    for name, text in items.toLocalIterator():
-        more = len((text or "").encode())
-        if block and size + more > block_bytes:
-            yield block
-            block, size = [], 0
-        block.append((name or "", text))
-        size += more
-    yield block
+def _scan(folders: list[str], window: int):
+    """Adds what the items of all ``folders`` hit in each text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = None
+        if len(folders) < 2:
+            automaton = _automaton(folders[0], window) if folders else SuffixAutomaton([], window)
+        # With several automata, each is built once for many texts and then makes room for the next.
+        for table in _in_pieces(batches, PIECE_BYTES if len(folders) > 1 else 0):
+            found: list[dict] = [{"spans": [], "items": set()} for _ in range(len(table))]
+            for folder in folders or [None]:
+                current = automaton or _automaton(folder, window)
+                for row, text in zip(found, table.column("text")):
+                    words = split_words(text.as_py())
+                    spans, names = current.scan(words)
+                    row["n_words"] = len(words)
+                    row["spans"] += spans
+                    row["items"] |= names
+            rows = [
+                {
+                    "n_words": row["n_words"],
+                    "spans": [{"start": a, "end": b} for a, b in merged(row["spans"])],
+                    "items": sorted(row["items"]),
+                }
+                for row in found
+            ]
+            yield from table.append_column("found", pa.array(rows, _FOUND_ARROW)).to_batches()
+
+    return run
 
 
 def find_contamination(
@@ -219,16 +230,13 @@ def find_contamination(
     """
     rest = carry or [name for name in docs.columns if name != text_col]
     columns = [F.col(f"`{name}`") for name in rest] or [F.lit(None).cast("int").alias("none")]
-    scanned = docs.select(
-        F.struct(*columns).alias("document"),
-        F.col(text_col).alias("text"),
-        F.lit(None).cast(FOUND).alias("found"),
+    items = benchmark.select(
+        F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("name"), F.col(item_text_col).alias("text")
     )
-    for n, items in enumerate(item_blocks(benchmark, item_col, item_text_col, block_bytes)):
-        if n:
-            scanned = saved(scanned, "contamination")
-        scanned = scanned.mapInArrow(_scan(items, window), scanned.schema)
-    return scanned
+    folders = list(saved_blocks(dealt_by_size(items, "text", block_bytes), "benchmark", "block").values())
+    texts = docs.select(F.struct(*columns).alias("document"), F.col(text_col).alias("text"))
+    schema = texts.select("*", F.lit(None).cast(FOUND).alias("found")).schema
+    return texts.mapInArrow(_scan(folders, window), schema)
 
 
 def _trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

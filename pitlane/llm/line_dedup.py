@@ -56,12 +56,14 @@ def dropped_line_bitmaps(
         ),
         "line-hashes",
     )
-    repeated = (
+    # Written first, since Spark splits a hot key only where both sides of a join come as they are.
+    repeated = saved(
         hashed.select("id", F.explode(F.array_distinct("hashes")).alias("hash"))
         .where("hash is not null")
         .groupBy("hash")
         .agg(F.count("*").alias("documents"), F.max("id").alias("keeper"))
-        .where(F.col("documents") >= min_documents)
+        .where(F.col("documents") >= min_documents),
+        "repeated-lines",
     )
     lines = hashed.select("id", "version", F.posexplode("hashes").alias("line", "hash"))
     surplus = lines.where("hash is not null").join(repeated, "hash").where("not id <=> keeper")

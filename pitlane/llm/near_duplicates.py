@@ -163,8 +163,9 @@ def _grouped(
         linked.select(F.col("id").alias("fingerprint"), "component"), "fingerprint", "left"
     ).withColumn("component", F.coalesce("component", "fingerprint"))
     groups = saved(groups, "fingerprint-groups")
-    smallest = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = groups.join(smallest, "component").select("fingerprint", "component_id")
+    # Written before each join, so that Spark can split it where a group or fingerprint has many rows.
+    smallest = saved(groups.groupBy("component").agg(F.min("first").alias("component_id")), "smallest-ids")
+    named = saved(groups.join(smallest, "component").select("fingerprint", "component_id"), "named-groups")
     return prints.join(named, "fingerprint").select("id", "version", "fingerprint", "component_id")
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm.tables import read_table
+from pitlane.llm.tables import read_table, saved
 from pitlane.session import new_work_dir
 
 
@@ -116,6 +116,8 @@ def scan_secrets(
     ledger = docs.sparkSession.read.schema(LEDGER).parquet(ledger_path).groupBy("blob").agg(
         F.flatten(F.collect_list("findings")).alias("findings")
     )
+    # Written first, so that Spark can split the join where many rows hold one text.
+    ledger = saved(ledger, "text-findings")
     current = F.filter("findings", lambda f: f["rule"].isin(labels))
     findings = F.array_sort(F.transform(current, lambda f: F.struct(
         f["start"].alias("start"),

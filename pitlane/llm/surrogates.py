@@ -260,11 +260,14 @@ def replace_personal_data(
     rows = docs.select(
         F.struct(*columns).alias("document"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("row")
     )
-    found = saved(rows.select("row", "text").mapInArrow(_find, "row long, kind string, value string"), "entities")
+    found = rows.select("row", "text").mapInArrow(_find, "row long, kind string, value string")
+    # What joins meet is written first: Spark then splits them where many rows share a name or text.
+    found = saved(found.distinct(), "entities")
     chosen = assign_surrogates(found.select("kind", "value").distinct(), key)
-    stand_ins = (
-        found.distinct().join(chosen, ["kind", "value"])
-        .groupBy("row").agg(F.collect_list(F.struct("kind", "value", "surrogate")).alias("stand_ins"))
+    stand_ins = saved(
+        found.join(chosen, ["kind", "value"])
+        .groupBy("row").agg(F.collect_list(F.struct("kind", "value", "surrogate")).alias("stand_ins")),
+        "stand-ins",
     )
     joined = rows.join(stand_ins, "row", "left").select("document", "text", "stand_ins")
     schema = joined.select("document", "text").schema.add("replaced", "long")

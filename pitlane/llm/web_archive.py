@@ -212,8 +212,10 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(split_bytes).cast("long")))
     splits = archives.where("size > 0").select("archive", "size", starts.alias("start"))
     end = F.least(F.col("start") + split_bytes, F.col("size"))
-    ranges = splits.select("archive", "start", end.alias("end")).repartition("archive", "start")
-    return ranges.mapInArrow(_read, RECORDS)
+    ranges = splits.select("archive", "start", end.alias("end"))
+    # Rows that name ranges are tiny: without a number, Spark would put them all into one task.
+    tasks = archives.agg(F.sum(F.ceil(F.col("size") / split_bytes))).first()[0] or 1
+    return ranges.repartition(int(tasks)).mapInArrow(_read, RECORDS)
 
 
 def web_archive_job(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
