@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import ipaddress
 import re
 from collections.abc import Iterator
 
@@ -21,17 +22,42 @@ from pyspark.sql import functions as F
 from pitlane.llm.tables import read_table, saved
 
 # Titles before a name, by the gender that they state.
-MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин")
-FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа")
+MALE_TITLES = ("Mr", "Sir", "Lord", "Herr", "Monsieur", "Señor", "Sr", "Don", "Господин")
+FEMALE_TITLES = (
+    "Mrs", "Ms", "Miss", "Lady", "Dame", "Frau", "Madame", "Mme", "Mademoiselle", "Señora", "Sra", "Doña", "Госпожа",
+)
+OTHER_TITLES = ("Dr", "Doctor", "Prof", "Professor", "Rev", "Docteur", "Maître", "Доктор", "Профессор")
+# Words that a name follows.
+INTRODUCTIONS = (
+    "y name is", "ein Name ist", "ch heiße", "e m'appelle", "e llamo", "i nombre es", "еня зовут", "Signed by", "signed by",
+)
+# Common given names. One of these begins a person's name if another name follows.
+COMMON_NAMES = {
+    "m": (
+        "Alexander Andreas Andrew Anthony Antonio Brian Carlos Charles Christian Christopher Daniel David Donald Edward Eric "
+        "François Frank George Hans Heinrich Henry Jacques James Jean John José Joseph Juan Jürgen Karl Kevin Klaus Luis Louis "
+        "Manuel Matthew Michael Michel Miguel Nicolas Patrick Paul Pedro Peter Philippe Pierre Richard Robert Ronald Stefan "
+        "Stephen Steven Thomas Timothy Walter William Wolfgang Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей"
+    ).split(),
+    "f": (
+        "Alice Amanda Ana Andrea Angela Anna Anne Barbara Brigitte Carmen Catherine Christine Claudia Deborah Elizabeth Emily "
+        "Françoise Helen Helga Ingrid Isabel Isabelle Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Margaret Maria "
+        "María Marie Martina Mary Michelle Monika Nancy Nathalie Patricia Petra Rebecca Sabine Sandra Sarah Sophie Susan Sylvie "
+        "Ursula Анна Елена Екатерина Ирина Мария Наталья Ольга Татьяна"
+    ).split(),
+}
 # Given names by gender and script, and endings of made-up ones for when these are taken.
 GIVEN_NAMES = {
     ("m", "latin"): ("Adam", "Bruno", "Daniel", "Felix", "Hugo", "Leon", "Martin", "Oscar", "Simon", "Victor"),
     ("f", "latin"): ("Alice", "Clara", "Diana", "Emma", "Julia", "Laura", "Maria", "Nora", "Sara", "Vera"),
     ("m", "cyrillic"): ("Антон", "Борис", "Виктор", "Иван", "Максим", "Олег", "Павел", "Роман"),
     ("f", "cyrillic"): ("Анна", "Вера", "Дарья", "Елена", "Мария", "Нина", "Ольга", "София"),
+    ("n", "latin"): ("Alex", "Charlie", "Jamie", "Kim", "Robin", "Sasha"),
+    ("n", "cyrillic"): ("Валя", "Женя", "Саша", "Шура"),
 }
 GIVEN_ENDINGS = {
     ("m", "latin"): "bert", ("f", "latin"): "lina", ("m", "cyrillic"): "слав", ("f", "cyrillic"): "лина",
+    ("n", "latin"): "en", ("n", "cyrillic"): "ен",
 }
 SYLLABLES = {
     "latin": ("ba", "den", "fer", "gol", "har", "kin", "lor", "mar", "nel", "pos", "rin", "sol", "tam", "ven", "wil", "zan"),
@@ -49,38 +75,79 @@ NUMBER = re.compile(
     r"(?P<ip>\d{1,3}(?:\.\d{1,3}){3})"
     r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}"
     r"|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4})"
+    r"|(?P<national>\d{3}-\d{2}-\d{4}|\d{8}-?[A-Z])"
     r"|(?P<account>\d(?:[ -]?\d){12,18})"
+    r"|(?P<local>0\d{1,5}[ /-]\d{2,8}(?:[ -]\d{2,8}){0,4})"
     r")(?!\w)"
 )
-TITLE = re.compile(rf"\b(?P<title>{'|'.join(MALE_TITLES + FEMALE_TITLES)})\b\.?")
+LETTERED = re.compile(
+    r"(?<!\w)(?:(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)"
+    r"|(?P<national>[A-Z]{2} ?\d{2} ?\d{2} ?\d{2} ?[A-D]))(?!\w)"
+)
+IP6 = re.compile(r"(?<![\w:.])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])")
+# House number and street, in the order of the language.
+ADDRESS = re.compile(
+    r"\b(?:\d{1,5}[a-z]? (?:[A-Z][a-z]+ ){1,3}(?:Street|Road|Avenue|Lane|Drive|Boulevard|Square|Court)"
+    r"|[A-ZÄÖÜ][a-zäöüß]+(?:straße|strasse|gasse|allee|platz) \d{1,4}[a-z]?"
+    r"|\d{1,4},? (?:rue|avenue|boulevard) (?:(?:de|du|des|la|le|les) ){0,2}[A-ZÀ-Þ][\w-]+"
+    r"|(?:Calle|Avenida|Plaza) (?:(?:de|del|la|las|los) ){0,2}[A-ZÀ-Þ]\w+,? \d{1,4})\b"
+)
+STREET_WORDS = frozenset("Street Road Avenue Lane Drive Boulevard Square Court Calle Avenida Plaza".split())
+STREET_ENDINGS = re.compile("(?:straße|strasse|gasse|allee|platz)$")
+# Last letters of Spanish identity numbers, by the remainder of the number divided by 23.
+DNI_LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
+CAPITALISED = re.compile(r"(?<!\w)[A-ZÀ-ÞА-ЯЁ][^\W\d_]+(?!\w)")
+TITLES = {t: g for g, ts in (("m", MALE_TITLES), ("f", FEMALE_TITLES), ("n", OTHER_TITLES)) for t in ts}
+GENDERS = {name: gender for gender, names in COMMON_NAMES.items() for name in names}
 # The next name after a title or name, over initials and particles.
 NAME = re.compile(
     rf"[^\S\n]+(?:(?:(?:[^\W\d_]\.)+|[^\W\d_]|{'|'.join(PARTICLES)})[^\S\n]+)*(?P<name>{WORD.pattern})"
 )
-LOCAL_PART = re.compile(r"[\w.+-]+$")
+LOCAL_CHARACTER = re.compile(r"[\w.+-]")
 DOMAIN = re.compile(r"[\w-]+(?:\.[\w-]+)+")
 
 ENTITY = "kind: string, value: string"
-NAME_KINDS = ("given_m", "given_f", "surname")
+NAME_KINDS = ("given_m", "given_f", "given_n", "surname")
+
+
+def _introduced(text: str) -> Iterator[tuple[int, str, list[re.Match]]]:
+    """(where names go on, gender, names so far) for each place in ``text`` that announces a person."""
+    for match in CAPITALISED.finditer(text):
+        word = match.group()
+        if word in TITLES:
+            yield match.end() + text.startswith(".", match.end()), TITLES[word], []
+        elif word in GENDERS:
+            yield match.end(), GENDERS[word], [match]
+    for words in INTRODUCTIONS:
+        at = text.find(words)
+        while at >= 0:
+            yield at + len(words), "n", []
+            at = text.find(words, at + 1)
 
 
 def find_names(text: str) -> list[tuple[int, int, str, str]]:
-    """(start, end, kind, name) of the names after titles and of their other mentions in ``text``.
+    """(start, end, kind, name) of the names of people and of their other mentions in ``text``.
 
-    Names are all capitalised words after a title; the last one is the surname.
-    Initials stay. A name counts as what it was at first, so that "Mr John" is
+    A person is announced by a title, an introduction ("my name is") or a common given name
+    with another name after it. Names are all capitalised words from there; the last one is
+    the surname. Initials stay. A name counts as what it was at first, so that "Mr John" is
     the "Mr John Smith" before him. Names are given in title case.
     """
     first: dict[str, str] = {}
     titled: dict[int, str] = {}
-    for title in TITLE.finditer(text):
-        gender = "m" if title["title"] in MALE_TITLES else "f"
-        names, at = [], title.end()
+    for at, gender, begun in sorted(_introduced(text), key=lambda place: (place[0], len(place[2]))):
+        if begun and begun[0].start() in titled:
+            continue
+        names = [(match.start(), match.group()) for match in begun]
         while (match := NAME.match(text, at)) and len(match["name"]) > 1 and match["name"][0].isupper():
-            if TITLE.fullmatch(match["name"]):
+            if match["name"] in TITLES:
                 break
             names.append((match.start("name"), match["name"].title()))
             at = match.end()
+        if begun and len(names) == 1:
+            continue
+        if gender == "n" and len(names) > 1:
+            gender = GENDERS.get(names[0][1], "n")
         for n, (start, name) in enumerate(names, 1):
             kind = "surname" if n == len(names) else f"given_{gender}"
             if first.get(name) in ("surname", f"given_{gender}"):
@@ -98,14 +165,48 @@ def find_names(text: str) -> list[tuple[int, int, str, str]]:
     return found
 
 
+def iban_rest(iban: str) -> int:
+    """The check sum of an IBAN; 1 if it's valid."""
+    letters = iban.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in letters[4:] + letters[:4])) % 97
+
+
+def _valid(kind: str, text: str) -> bool:
+    """Whether a text of the right look can be what it looks like."""
+    digits = re.sub(r"\D", "", text)
+    if kind == "iban":
+        return iban_rest(text) == 1
+    if kind == "local":
+        return 9 <= len(digits) <= 12
+    if kind == "national" and len(digits) == 8:
+        return DNI_LETTERS[int(digits) % 23] == text[-1]
+    if kind == "ip6":
+        try:
+            ipaddress.IPv6Address(text)
+        except ValueError:
+            return False
+        return len(digits) > 0 and len(text) > 5
+    return True
+
+
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, original) of all personal data, by start and without overlaps."""
-    found = [(m.start(), m.end(), m.lastgroup, m.group()) for m in NUMBER.finditer(text)]
+    matches = [(m, m.lastgroup) for pattern in (NUMBER, LETTERED) for m in pattern.finditer(text)]
+    matches += [(m, "address") for m in ADDRESS.finditer(text)]
+    if text.count(":") > 1:
+        matches += [(m, "ip6") for m in IP6.finditer(text)]
+    found = [
+        (m.start(), m.end(), "phone" if kind == "local" else kind, m.group())
+        for m, kind in matches if _valid(kind, m.group())
+    ]
     at = text.find("@")
     while at >= 0:
-        local, domain = LOCAL_PART.search(text, max(0, at - 64), at), DOMAIN.match(text, at + 1)
-        if local and domain:
-            found.append((local.start(), domain.end(), "email", text[local.start():domain.end()]))
+        start, domain = at, DOMAIN.match(text, at + 1)
+        # Stops at the address before, so all steps together are no more than the text is long.
+        while domain and start and LOCAL_CHARACTER.match(text, start - 1):
+            start -= 1
+        if domain and start < at:
+            found.append((start, domain.end(), "email", text[start:domain.end()]))
         at = text.find("@", at + 1)
     found += find_names(text)
     found.sort(key=lambda f: (f[0], -f[1]))
@@ -148,6 +249,17 @@ def luhn_sum(digits: str) -> int:
     return sum(d - 9 if d > 9 else d for d in doubled) % 10
 
 
+def _street_part(draw: Draw, word: str) -> str:
+    """Another number or name in an address; what says that it's a street stays."""
+    if word.isdecimal():
+        return str(1 + draw.below(9)) + draw.like(word[1:])
+    if word in STREET_WORDS or word.islower():
+        return word
+    ending = STREET_ENDINGS.search(word)
+    name = "".join(SYLLABLES["latin"][draw.below(16)] for _ in range(3)).capitalize()
+    return name + (ending.group() if ending else "")
+
+
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The stand-in for ``value``; further attempts give others."""
     draw = Draw(key, kind, value, attempt)
@@ -162,6 +274,16 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     if kind == "email":
         # Domains under example.com belong to nobody.
         return f"{draw.like(value.partition('@')[0])}@{draw.like('mail0')}.example.com"
+    if kind == "address":
+        return re.sub(r"[^\W\d_]+|\d+", lambda word: _street_part(draw, word.group()), value)
+    if kind == "ip6":
+        return "".join(f"{draw.below(16):{'X' if c.isupper() else 'x'}}" if c != ":" else c for c in value)
+    if kind == "iban":
+        rest = value[:2] + "00" + draw.like(value[4:])
+        return f"{value[:2]}{98 - iban_rest(rest):02}{rest[4:]}"
+    if kind == "national" and re.fullmatch(r"\d{8}-?[A-Z]", value):
+        other = draw.like(value[:-1])
+        return other + DNI_LETTERS[int(other[:8]) % 23]
     if kind == "ip":
         return ".".join(str(draw.below(256)) for _ in range(4))
     if kind == "phone" and value.startswith("+"):

@@ -22,31 +22,71 @@ JSON_TYPES = {
 }
 
 
+def plain_numbers(json: Column) -> Column:
+    """JSON text with each number written in one way: 1e2, 100.0 and 100 become 100.
+
+    Numbers that a decimal can't hold are written as doubles.
+    """
+    # Control characters can't occur in JSON, so they can stand for what is escaped.
+    marked = F.replace(F.replace(json, F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02"))
+
+    def plain(token: Column) -> Column:
+        exact, double = token.try_cast("decimal(38,18)"), token.try_cast("double")
+        digits = F.regexp_replace(exact.cast("string"), r"(\.\d*?)0+$", "$1")
+        short = F.regexp_replace(digits, r"\.$", "")
+        return F.when(double.isNull(), token).when(exact.cast("double") == double, short).otherwise(double.cast("string"))
+
+    def outside(part: Column, i: Column) -> Column:
+        """Quotation marks separate the parts, so every second one is a text."""
+        numbers = F.regexp_extract_all(part, F.lit(r"[-+0-9][-+.eE0-9]*|[^-+0-9]+"), F.lit(0))
+        changed = F.array_join(F.transform(numbers, plain), "")
+        return F.when((i % 2 == 1) | ~part.rlike("[0-9][.eE]|-0"), part).otherwise(changed)
+
+    joined = F.array_join(F.transform(F.split(marked, '"', -1), outside), '"')
+    return F.replace(F.replace(joined, F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))
+
+
+def values_at(arguments: Column, path: Column) -> Column:
+    """The variants at a path like ``filter.tags.[].name``; null for each that is missing in an object there."""
+
+    def inside(values: Column, step: Column) -> Column:
+        def below(value: Column) -> Column:
+            field = F.element_at(value.try_cast("map<string, variant>"), step)
+            items = F.when(step == "[]", value.try_cast("array<variant>")).otherwise(F.array(field))
+            return F.when(value.isNotNull(), items)
+
+        return F.flatten(F.array_compact(F.transform(values, below)))
+
+    return F.aggregate(F.split(path, r"\."), F.array(arguments), inside)
+
+
 def argument_problems(arguments: Column, parameters: Column) -> Column:
-    """What is wrong with ``arguments`` (map of name to variant), as sorted texts.
+    """What is wrong with ``arguments`` (variant), as sorted texts.
 
-    ``parameters`` is an array of (name, type, required); null means that the
-    tool isn't known.
+    ``parameters`` is an array of (name, type, required, choices); null means that the
+    tool isn't known. Names can be paths: ``filter.from`` is a field of the object ``filter``, and
+    ``tags.[]`` stands for every item of the list ``tags``. What is required may only be missing along
+    with the object that would hold it.
     """
-    names = F.transform(parameters, lambda p: p["name"])
     expected = F.create_map(*(F.lit(x) for pair in JSON_TYPES.items() for x in pair))
 
     def wrong(p: Column) -> Column:
-        value = F.element_at(arguments, p["name"])
-        kind = F.schema_of_variant(value)
-        fits = F.regexp_like(kind, F.concat(F.lit("^"), F.element_at(expected, p["type"]), F.lit("$")))
-        missing = F.when(p["required"], F.concat(F.lit("missing "), p["name"]))
-        return F.when(value.isNull(), missing).when(~fits, F.concat(F.lit("type of "), p["name"]))
-
-    unexpected = F.transform(
-        F.array_except(F.map_keys(arguments), names), lambda name: F.concat(F.lit("unexpected "), name)
-    )
-    problems = F.concat(F.array_compact(F.transform(parameters, wrong)), unexpected)
-    return (
-        F.when(parameters.isNull(), F.array(F.lit("unknown tool")))
-        .when(arguments.isNull(), F.array(F.lit("arguments aren't a JSON object")))
-        .otherwise(F.array_sort(problems))
-    )
+        values = values_at(arguments, p["name"])
+        pattern = F.concat(F.lit("^"), F.element_at(expected, p["type"]), F.lit("$"))
+        given = F.array_compact(values)
+        fits = F.forall(given, lambda value: F.regexp_like(F.schema_of_variant(value), pattern))
+        chosen = F.forall(given, lambda value: F.array_contains(p["choices"], value.try_cast("string")))
+        return F.array(
+            F.when(p["required"] & F.exists(values, lambda value: value.isNull()), F.concat(F.lit("missing "), p["name"])),
+            F.when(~fits, F.concat(F.lit("type of "), p["name"])),
+            F.when(fits & ~chosen, F.concat(F.lit("choice of "), p["name"])),
+        )
+
+    names = F.transform(parameters, lambda p: F.split_part(p["name"], F.lit("."), F.lit(1)))
+    keys = F.map_keys(arguments.try_cast("map<string, variant>"))
+    unexpected = F.transform(F.array_except(keys, names), lambda name: F.concat(F.lit("unexpected "), name))
+    problems = F.concat(F.array_compact(F.flatten(F.transform(parameters, wrong))), unexpected)
+    return F.when(parameters.isNull(), F.array(F.lit("unknown tool"))).otherwise(F.array_sort(problems))
 
 
 def chain_starts(single: DataFrame) -> DataFrame:
@@ -131,7 +171,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
 
     ``calls`` has conversation, turn, call, tool, arguments (JSON text) and needs
     (ids of calls whose results it uses); ``results`` has conversation, call and
-    content; ``tools`` has tool, name, type and required, one row per parameter.
+    content; ``tools`` has tool, name, type, required and perhaps choices (texts), one row per
+    parameter; see ``argument_problems``. Arguments that repeat a name are a problem, not a guess.
     Returns (conversation, step, turn, call, problems, message); a conversation
     reads in the order of step, turn and call. ``step`` is null for calls in a
     cycle. Of repeated calls the first by turn and text stays, and of repeated results
@@ -146,15 +187,16 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     answers = results.groupBy(*keys).agg(
         F.min("content").alias("content"), F.count("*").alias("answers")
     )
+    choices = F.col("choices") if "choices" in tools.columns else F.lit(None).cast("array<string>")
+    parameter = F.struct("name", "type", "required", choices.alias("choices"))
     parameters = tools.groupBy("tool").agg(
-        F.array_compact(F.collect_list(F.when(F.col("name").isNotNull(), F.struct("name", "type", "required"))))
-        .alias("parameters")
+        F.array_compact(F.collect_list(F.when(F.col("name").isNotNull(), parameter))).alias("parameters")
     )
     linked = (
         first.join(answers.hint("shuffle_hash"), keys, "left")
         .join(parameters, "tool", "left")
         .join(call_steps(first), keys, "left")
-        .withColumn("given", F.from_json("arguments", "map<string, variant>"))
+        .withColumn("given", F.try_parse_json(plain_numbers(F.col("arguments"))))
     )
     unanswered = F.when(F.col("answers").isNull(), F.array(F.lit("no result"))).otherwise(
         F.array().cast("array<string>")
@@ -162,9 +204,18 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     cyclic = F.when(F.col("step").isNull(), F.array(F.lit("needs a missing or later call"))).otherwise(
         F.array().cast("array<string>")
     )
-    problems = F.concat(argument_problems(F.col("given"), F.col("parameters")), unanswered, cyclic)
+    # The variant parser refuses repeated names, this one doesn't.
+    loose = F.from_json("arguments", "map<string, string>")
+    is_object = F.col("given").try_cast("map<string, variant>").isNotNull()
+    unread = F.when(F.col("given").isNull() & (F.size(loose) > 0), "arguments repeat a name").otherwise(
+        "arguments aren't a JSON object"
+    )
+    wrong = F.when(F.col("parameters").isNotNull() & ~is_object, F.array(unread)).otherwise(
+        argument_problems(F.col("given"), F.col("parameters"))
+    )
+    problems = F.concat(wrong, unanswered, cyclic)
     message = F.to_json(F.struct(
-        F.try_parse_json("arguments").alias("arguments"),
+        F.col("given").alias("arguments"),
         F.col("call").alias("id"),
         F.col("content").alias("result"),
         "tool",

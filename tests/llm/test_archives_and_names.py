@@ -9,7 +9,7 @@ import re
 import pytest
 
 from pitlane.llm import surrogates, web_archive
-from pitlane.llm.tool_calls import call_steps, link_tool_calls
+from pitlane.llm.tool_calls import call_steps, link_tool_calls, plain_numbers
 from pitlane.session import new_work_dir
 
 KEY = b"key made up for the test"
@@ -104,6 +104,46 @@ def test_surrogates_cover_all_names_and_mentions(spark):
     assert got[2] == "Smith without a title"
 
 
+# Texts made up for the test, with the personal data that they hold in brackets.
+LABELLED = (
+    "My name is [John] [Smith] and I live at [12 Old Mill Road]. Call [0171 1234567] or [01 23 45 67 89].",
+    "Dr. [Jane] [Miller] wrote to Professor [Okafor]; later [Miller] rang [+44 20 7946 0958].",
+    "Ich heiße [Jürgen] [Vogel], [Lindenstraße 5], Konto [DE89 3704 0044 0532 0130 00].",
+    "Je m'appelle [Zoé] [Lambert], 3 enfants, [14, rue de la Paix]. Siège: [2001:db8::ff00:42:8329].",
+    "Me llamo [Lucía] [Ortega], DNI [12345678Z], [Calle Mayor, 7]. Escribe a [lucia.ortega+casa@correo.example].",
+    "Меня зовут [Сергей] [Волков]. [Волков] живёт здесь. Господин [Петров] тоже.",
+    "SSN [078-05-1120], card [4111 1111 1111 1111], NI number [AB 12 34 56 C], host [10.0.0.12].",
+    "Signed by [Robert] [Jones]. In the Old Mill at 12:30:45 on 2024-01-02, chapter 3.14.15 had std::vector and a::b.",
+    "John came home. The Road was long, 1234567890 steps, 12345678A is no id and DE12 3456 7890 1234 is no account.",
+    "Version 0123-45 of May 1999; Street food; rue the day; 5 Big Dogs; dead::beef is not here, MR 12.",
+    "[" + "a" * 500 + "@mail.example] is a long address, and @nobody or x@ isn't one.",
+)
+
+
+def test_detection_on_labelled_texts():
+    right = found = labelled = 0
+    for text in LABELLED:
+        plain, want = "", set()
+        for part in re.split(r"(\[[^\]]*\])", text):
+            if part.startswith("["):
+                want.add((len(plain), len(plain) + len(part) - 2))
+                part = part[1:-1]
+            plain += part
+        got = {entity[:2] for entity in surrogates.find_entities(plain)}
+        right, found, labelled = right + len(got & want), found + len(got), labelled + len(want)
+    assert labelled > 30 and right / labelled >= 0.95 and right / found >= 0.95
+
+
+def test_surrogates_keep_what_can_be_checked():
+    iban = surrogates.surrogate(KEY, "iban", "DE89 3704 0044 0532 0130 00")
+    assert re.fullmatch(r"DE\d\d \d{4} \d{4} \d{4} \d{4} \d\d", iban) and surrogates.iban_rest(iban) == 1
+    dni = surrogates.surrogate(KEY, "national", "12345678Z")
+    assert surrogates.DNI_LETTERS[int(dni[:8]) % 23] == dni[8] and dni != "12345678Z"
+    assert re.fullmatch(r"[0-9a-f]{4}:[0-9a-f]{3}::[0-9a-f]", surrogates.surrogate(KEY, "ip6", "2001:db8::1"))
+    assert re.fullmatch(r"\d\d [A-Z][a-z]+ [A-Z][a-z]+ Road", surrogates.surrogate(KEY, "address", "12 Old Mill Road"))
+    assert re.fullmatch(r"[A-Z][a-z]+straße \d", surrogates.surrogate(KEY, "address", "Lindenstraße 5"))
+
+
 def test_given_names_stay_apart(spark):
     # All people are made up for the test.
     men = [*surrogates.GIVEN_NAMES["m", "latin"], *(f"Jo{a}{b}" for a in "abcdef" for b in "klmnop")]
@@ -158,6 +198,47 @@ def test_tool_calls(spark):
     assert link_tool_calls(*(t.limit(0) for t in tables)).count() == 0
 
 
+NUMBERS = ("1e2", "100", "100.0", "1.50", "-0", "-0.0", "0.1", "1E-3", "12345678901234567890", "1e300", "10e299", "1e-30", "-2.5e1")
+
+
+def test_equal_numbers_are_equal_texts(spark):
+    # The arguments are made up for the test.
+    texts = [f'{{"a":[{n}, "x {n} \\\\", {n}],"b\\" {n}":{n},"c":true,"d":null}}' for n in NUMBERS]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, json string")
+    got = [r[0] for r in rows.orderBy("i").select(plain_numbers(rows.json)).collect()]
+    for text, plain in zip(texts, got):
+        before, after = json.loads(text), json.loads(plain)
+        assert before == after
+    number = lambda text: re.search(r'"c"', text) and text[text.index("[") + 1:text.index(",")]
+    values = [number(text) for text in got]
+    assert values[:3] == ["100"] * 3 and values[3] == "1.5" and values[4] == values[5] == "0"
+    assert values[9] == values[10] and values[8] == NUMBERS[8] and float(values[11]) == 1e-30 and values[12] == "-25"
+
+
+def test_nested_schemas(spark):
+    # The tool and its arguments are made up for the test.
+    tools = [
+        ("find", "filter", "object", True, None), ("find", "filter.year", "integer", True, None),
+        ("find", "filter.tags", "array", False, None), ("find", "filter.tags.[]", "string", True, None),
+        ("find", "order", "string", False, ["up", "down"]),
+    ]
+    cases = {
+        '{"filter":{"year":5.0,"tags":["a","b"]},"order":"up"}': [],
+        '{"filter":{"tags":["a",1]},"order":"left"}': ["choice of order", "missing filter.year", "type of filter.tags.[]"],
+        '{"order":1}': ["missing filter", "type of order"],
+        '{"filter":{"year":5,"year":6}}': ["arguments repeat a name"],
+        '{"filter":7}': ["missing filter.year", "type of filter"],
+        "[1]": ["arguments aren't a JSON object"],
+    }
+    calls = [("c", i, str(i), "find", text, None) for i, text in enumerate(cases)]
+    got = link_tool_calls(
+        spark.createDataFrame(calls, "conversation string, turn int, call string, tool string, arguments string, needs array<string>"),
+        spark.createDataFrame([("c", str(i), "") for i in range(len(cases))], "conversation string, call string, content string"),
+        spark.createDataFrame(tools, "tool string, name string, type string, required boolean, choices array<string>"),
+    )
+    assert [r.problems for r in got.orderBy("turn").collect()] == list(cases.values())
+
+
 def test_steps_of_chains_joins_and_cycles(spark):
     # The calls are made up for the test.
     rng = random.Random(0)
