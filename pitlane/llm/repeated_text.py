@@ -29,6 +29,8 @@ from pitlane.llm.tables import read_table, text_bytes
 LENGTH = 400
 BLOCK_BYTES = 2 << 20
 BUCKET_BYTES = 8 << 20
+# Bytes of a text that are hashed at a time.
+SEGMENT_BYTES = 2 << 20
 
 # Every number is a difference of two of these, modulo 183.
 COVER = (0, 1, 3, 16, 23, 28, 42, 76, 82, 86, 119, 137, 154, 175)
@@ -39,6 +41,13 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _MESSAGE = "bucket int, block int, keys binary, twice binary"
 
 
+def _powers(base: int, count: int) -> np.ndarray:
+    """The powers of ``base`` from 0 to ``count - 1``, modulo 2^64."""
+    powers = np.full(count, base, np.uint64)
+    powers[:1] = 1
+    return np.multiply.accumulate(powers)
+
+
 class Block:
     """Documents of one block, joined, with hashes of any string in them."""
 
@@ -48,20 +57,25 @@ class Block:
         texts = [text or b"" for text in table.column("text").to_pylist()]
         self.data = b"".join(texts)
         self.ends = np.cumsum([0, *map(len, texts)])
-        size = len(self.data)
-        letters = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
-        powers = np.full(size + 1, _BASE, np.uint64)
-        powers[0] = 1
-        powers = np.multiply.accumulate(powers)
-        self.sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(letters[np.frombuffer(self.data, np.uint8)] * powers[:size], out=self.sums[1:])
 
     def hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
-        """Hashes of the strings of ``length`` bytes at ``starts``."""
-        shifts = np.full(len(self.data) + 1, _INVERSE, np.uint64)
-        shifts[0] = 1
-        shifts = np.multiply.accumulate(shifts)
-        found = (self.sums[starts + length] - self.sums[starts]) * shifts[starts]
+        """Hashes of the strings of ``length`` bytes at the ascending ``starts``.
+
+        Works through the text by ``SEGMENT_BYTES``, however long it is.
+        """
+        letters = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
+        most = min(len(self.data), SEGMENT_BYTES + length)
+        powers, shifts = _powers(_BASE, most), _powers(_INVERSE, most)
+        found = np.empty(len(starts), np.uint64)
+        sums = np.zeros(most + 1, np.uint64)
+        for begin in range(0, len(self.data), SEGMENT_BYTES):
+            first, last = np.searchsorted(starts, [begin, begin + SEGMENT_BYTES])
+            if first == last:
+                continue
+            octets = np.frombuffer(self.data, np.uint8)[begin:begin + SEGMENT_BYTES + length]
+            np.cumsum(letters[octets] * powers[:len(octets)], out=sums[1:len(octets) + 1])
+            own = starts[first:last] - begin
+            found[first:last] = (sums[own + length] - sums[own]) * shifts[own]
         found ^= found >> np.uint64(32)
         found *= np.uint64(0xD6E8FEB86659FD93)
         found ^= found >> np.uint64(32)
@@ -87,7 +101,7 @@ def marked(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     steps = np.zeros(size + 1, np.int32)
     np.add.at(steps, starts, 1)
     np.add.at(steps, np.minimum(ends, size), -1)
-    return np.cumsum(steps[:-1]) > 0
+    return np.cumsum(steps[:-1], dtype=np.int32) > 0
 
 
 def pack_keys(keys: np.ndarray) -> bytes:
@@ -238,7 +252,8 @@ def remove_repeated_strings(
     elsewhere, in the same document or another; strings are judged on the
     input. ``removed`` has the maximal runs (bytes, end exclusive) and ``kept``
     the remaining bytes. A null text counts as empty. Repeated rows are copies
-    of each other, so what is long enough in them goes.
+    of each other, so what is long enough in them goes. A task holds a text whole, with a few
+    bytes of notes for each of its bytes, and more for those that are repeated.
     """
     if length < 2 * PERIOD:
         raise ValueError(f"length must be at least {2 * PERIOD}")

@@ -32,6 +32,7 @@ def test_cover_takes_any_two_positions():
 def test_repeated_strings(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(repeated_text, "BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(repeated_text, "BUCKET_BYTES", 4 * block_bytes)
+    monkeypatch.setattr(repeated_text, "SEGMENT_BYTES", block_bytes // 3)
     rows = documents()
     got = repeated_text.remove_repeated_strings(spark.createDataFrame(rows, SCHEMA)).collect()
     texts = [(t or "").encode() for _, t, _, _ in rows]
@@ -45,6 +46,15 @@ def test_repeated_strings(spark, monkeypatch, block_bytes):
     )
 
 
+def test_a_very_long_text(spark):
+    rng = np.random.default_rng(0)
+    own, shared = (rng.integers(97, 123, size).astype(np.uint8).tobytes().decode() for size in (12_000_000, 1000))
+    rows = [(1, own[:9_000_000] + shared + own[9_000_000:], "a", 1), (2, "x" + shared, "a", 1), (3, own[-500:] + "y", "a", 1)]
+    got = {r.id: r for r in repeated_text.remove_repeated_strings(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [tuple(span) for span in got[1].removed] == [(9_000_000, 9_001_000), (12_000_500, 12_001_000)]
+    assert bytes(got[2].kept) == b"x" and bytes(got[3].kept) == b"y"
+
+
 def test_repeated_strings_of_no_rows(spark):
     assert repeated_text.remove_repeated_strings(spark.createDataFrame([], SCHEMA)).count() == 0
 
