@@ -106,7 +106,6 @@ NAME = re.compile(
 LOCAL_CHARACTER = re.compile(r"[\w.+-]")
 DOMAIN = re.compile(r"[\w-]+(?:\.[\w-]+)+")
 
-ENTITY = "kind: string, value: string"
 NAME_KINDS = ("given_m", "given_f", "given_n", "surname")
 
 
@@ -296,17 +295,19 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     return other
 
 
+ENTITIES = "array<struct<start: int, end: int, kind: string, value: string>>"
+_ENTITIES_ARROW = pa.list_(pa.struct([
+    ("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("value", pa.string()),
+]))
+
+
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for row, text in zip(batch.column("row").to_pylist(), batch.column("text")):
-            entities = {entity[2:] for entity in find_entities(text.as_py() or "")}
-            rows += [(row, kind, value) for kind, value in entities]
-        row, kind, value = zip(*rows) if rows else ((), (), ())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(row, pa.int64()), pa.array(kind, pa.string()), pa.array(value, pa.string())],
-            ["row", "kind", "value"],
-        )
+        found = [
+            [dict(zip(("start", "end", "kind", "value"), entity)) for entity in find_entities(text.as_py() or "")]
+            for text in batch.column("text")
+        ]
+        yield batch.append_column("entities", pa.array(found, _ENTITIES_ARROW))
 
 
 def _draw(key: bytes):
@@ -347,21 +348,16 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 def _replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, counts = [], []
-        stand_ins = batch.column("stand_ins").to_pylist()
-        for text, pairs in zip(batch.column("text").to_pylist(), stand_ins):
-            if pairs:
-                names = {(p["kind"], p["value"]): p["surrogate"] for p in pairs}
-                parts, at = [], 0
-                entities = find_entities(text)
-                for start, end, kind, value in entities:
-                    name = names[kind, value]
-                    if kind in NAME_KINDS and text[start:end].isupper():
-                        name = name.upper()
-                    parts += [text[at:start], name]
-                    at = end
-                text = "".join([*parts, text[at:]])
-            counts.append(len(entities) if pairs else 0)
-            texts.append(text)
+        for text, entities in zip(batch.column("text").to_pylist(), batch.column("stand_ins").to_pylist()):
+            parts, at = [], 0
+            for entity in sorted(entities, key=lambda entity: entity["start"]):
+                name, original = entity["surrogate"], text[entity["start"]:entity["end"]]
+                if entity["kind"] in NAME_KINDS and original.isupper():
+                    name = name.upper()
+                parts += [text[at:entity["start"]], name]
+                at = entity["end"]
+            texts.append("".join([*parts, text[at:]]))
+            counts.append(len(entities))
         yield pa.RecordBatch.from_arrays(
             [batch.column("document"), pa.array(texts, pa.string()), pa.array(counts, pa.int64())],
             ["document", "text", "replaced"],
@@ -380,20 +376,21 @@ def replace_personal_data(
     rest = carry or [name for name in docs.columns if name != text_col]
     columns = [F.col(f"`{name}`") for name in rest] or [F.lit(None).cast("int").alias("none")]
     rows = docs.select(
-        F.struct(*columns).alias("document"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("row")
+        F.struct(*columns).alias("document"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row")
     )
-    found = rows.select("row", "text").mapInArrow(_find, "row long, kind string, value string")
-    # What joins meet is written first: Spark then splits them where many rows share a name or text.
-    found = saved(found.distinct(), "entities")
-    chosen = assign_surrogates(found.select("kind", "value").distinct(), key)
-    stand_ins = saved(
-        found.join(chosen, ["kind", "value"])
-        .groupBy("row").agg(F.collect_list(F.struct("kind", "value", "surrogate")).alias("stand_ins")),
-        "stand-ins",
+    schema = rows.select("*", F.lit(None).cast(ENTITIES).alias("entities")).schema
+    scanned = saved(rows.mapInArrow(_find, schema), "scanned-texts")
+    # Most texts hold no personal data: they stay where they are, and only the others are joined.
+    clean = scanned.where(F.size("entities") == 0).select("document", "text", F.lit(0).cast("long").alias("replaced"))
+    touched = scanned.where(F.size("entities") > 0)
+    mentions = touched.select("row", F.explode("entities").alias("entity")).select("row", "entity.*")
+    chosen = assign_surrogates(mentions.select("kind", "value").distinct(), key)
+    stand_ins = (
+        mentions.join(chosen, ["kind", "value"])
+        .groupBy("row").agg(F.collect_list(F.struct("start", "end", "kind", "surrogate")).alias("stand_ins"))
     )
-    joined = rows.join(stand_ins, "row", "left").select("document", "text", "stand_ins")
-    schema = joined.select("document", "text").schema.add("replaced", "long")
-    return joined.mapInArrow(_replace, schema)
+    joined = touched.select("row", "document", "text").join(stand_ins, "row").select("document", "text", "stand_ins")
+    return clean.unionByName(joined.mapInArrow(_replace, clean.schema))
 
 
 def surrogate_job(spark: SparkSession, source_dir: str, key: bytes = b"pitlane") -> DataFrame:
