@@ -10,7 +10,9 @@ strings have to meet. So:
 2. Only starts close to such a repeated string can begin a long repeat. Their
    strings of ``length`` bytes are sorted, one bucket of keys at a time.
 
-Strings are compared by 64-bit rolling hashes, in whose order they are sorted.
+Strings are sorted and compared by rolling hashes. These are as long as the
+collection demands (72 bits up to 2 GB of text, 128 from 9 TB), so that the chance of
+even one false match anywhere stays below 1 in 1000.
 Blocks of documents send each distinct key once, so a string found in a third
 of all documents is as cheap as others, and get back one bit for each key.
 """
@@ -38,7 +40,7 @@ PERIOD = 183
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_MESSAGE = "bucket int, block int, keys binary, twice binary"
+_MESSAGE = "bucket int, block int, keys binary, rest binary, twice binary"
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -58,12 +60,12 @@ class Block:
         self.data = b"".join(texts)
         self.ends = np.cumsum([0, *map(len, texts)])
 
-    def hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
+    def hashes(self, starts: np.ndarray, length: int, seed: int = 1) -> np.ndarray:
         """Hashes of the strings of ``length`` bytes at the ascending ``starts``.
 
-        Works through the text by ``SEGMENT_BYTES``, however long it is.
+        Each ``seed`` gives independent hashes. Works through the text by ``SEGMENT_BYTES``, however long it is.
         """
-        letters = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
+        letters = np.random.default_rng(seed).integers(0, 1 << 64, 256, np.uint64)
         most = min(len(self.data), SEGMENT_BYTES + length)
         powers, shifts = _powers(_BASE, most), _powers(_INVERSE, most)
         found = np.empty(len(starts), np.uint64)
@@ -115,52 +117,94 @@ def unpack_keys(data: bytes, kind: type) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(octets.T).view(kind).ravel(), dtype=kind)
 
 
-def _messages(block: int, keys: np.ndarray, counts: np.ndarray, bucket_bits: int, wide: bool) -> pa.Table:
-    """Sorted distinct ``keys`` dealt to buckets, with a bit for those met twice in the block."""
-    shift = np.uint64(64 - bucket_bits if wide else 32)
-    buckets = (keys >> shift).astype(np.int32) if bucket_bits or not wide else np.zeros(len(keys), np.int32)
+def rest_kind(total: int) -> np.dtype:
+    """Type of the hash bits beyond the first 64, for ``total`` bytes of text.
+
+    There are under ``total ** 2 / 2`` pairs of strings, so 10 bits more than
+    their number needs leave a chance of 1 in 2048 that any two differ unnoticed.
+    """
+    bits = 2 * math.log2(max(2, total)) + 10 - 64
+    return np.dtype(f"u{next((size for size in (1, 2, 4) if 8 * size >= bits), 8)}")
+
+
+def sort_pairs(keys: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order that sorts the pairs (key, rest), and whether each one equals the one before."""
+    order = np.argsort(keys)
+    same_key = np.diff(keys[order]) == 0
+    same_rest = np.diff(rest[order]) == 0
+    if (same_key & ~same_rest).any():
+        order = np.lexsort((rest, keys))
+        same_rest = np.diff(rest[order]) == 0
+    return order, np.concatenate([np.zeros(min(1, len(keys)), bool), same_key & same_rest])
+
+
+def rank_pairs(keys: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct pair is found, in sorted order, and the rank of every pair among them."""
+    order, again = sort_pairs(keys, rest)
+    ranks = np.empty(len(keys), np.int64)
+    ranks[order] = np.cumsum(~again) - 1
+    return order[~again], ranks
+
+
+def _messages(
+    block: int, keys: np.ndarray, rest: np.ndarray | None, twice: np.ndarray, bucket_bits: int
+) -> pa.Table:
+    """Sorted distinct keys dealt to buckets, with a bit for those met twice in the block.
+
+    Without ``rest``, keys have 32 bits below their bucket.
+    """
+    shift = np.uint64(32 if rest is None else 64 - bucket_bits)
+    buckets = (keys >> shift).astype(np.int32) if bucket_bits else np.zeros(len(keys), np.int32)
     names, firsts = np.unique(buckets, return_index=True)
     rows = []
     for name, start, end in zip(names, firsts, [*firsts[1:], len(keys)]):
         own = keys[start:end]
         rows.append({
             "bucket": int(name), "block": block,
-            "keys": pack_keys(own if wide else own.astype(np.uint32)),
-            "twice": np.packbits(counts[start:end] > 1).tobytes(),
+            "keys": pack_keys(own.astype(np.uint32) if rest is None else own),
+            "rest": b"" if rest is None else rest[start:end].tobytes(),
+            "twice": np.packbits(twice[start:end]).tobytes(),
         })
     return pa.Table.from_pylist(rows, _MESSAGE_ARROW)
 
 
-_MESSAGE_ARROW = pa.schema(
-    [("bucket", pa.int32()), ("block", pa.int32()), ("keys", pa.binary()), ("twice", pa.binary())]
-)
+_MESSAGE_ARROW = pa.schema([
+    ("bucket", pa.int32()), ("block", pa.int32()),
+    ("keys", pa.binary()), ("rest", pa.binary()), ("twice", pa.binary()),
+])
 
 
-def _repeated(wide: bool):
-    """Answers of a bucket: for each block, which of its keys occur elsewhere or twice."""
+def find_repeated(table: pa.Table, kind: np.dtype | None) -> pa.Table:
+    """Answers of a bucket: for each block, which of its keys occur elsewhere or twice.
 
-    def run(table: pa.Table) -> pa.Table:
-        if table.column("bucket")[0].as_py() < 0:
-            return table
-        kind = np.uint64 if wide else np.uint32
-        sent = [unpack_keys(keys, kind) for keys in table.column("keys").to_pylist()]
-        twice = [
-            np.unpackbits(np.frombuffer(bits, np.uint8), count=len(keys)).astype(bool)
-            for bits, keys in zip(table.column("twice").to_pylist(), sent)
-        ]
-        merged = np.sort(np.concatenate(sent))
-        shared = np.unique(merged[1:][merged[1:] == merged[:-1]])
-        answers = []
-        for keys, again in zip(sent, twice):
-            at = np.minimum(np.searchsorted(shared, keys), max(0, len(shared) - 1))
-            found = shared[at] == keys if len(shared) else np.zeros(len(keys), bool)
-            answers.append(np.packbits(found | again).tobytes())
-        answers = pa.array(answers, pa.binary())
-        return table.set_column(2, "keys", answers).set_column(3, "twice", pa.array(
-            [len(keys).to_bytes(8, "little") for keys in sent], pa.binary()
-        ))
-
-    return run
+    ``kind`` is the type of the bits beyond the first 64; None stands for 32-bit keys.
+    """
+    if table.column("bucket")[0].as_py() < 0:
+        return table
+    sent = [
+        unpack_keys(keys, np.uint32 if kind is None else np.uint64)
+        for keys in table.column("keys").to_pylist()
+    ]
+    keys = np.concatenate(sent)
+    if kind is None:
+        rest = np.zeros(len(keys), np.uint8)
+    else:
+        rest = np.frombuffer(b"".join(table.column("rest").to_pylist()), kind)
+    order, again = sort_pairs(keys, rest)
+    found = np.zeros(len(keys), bool)
+    found[order[again]] = True
+    found[order[np.flatnonzero(again) - 1]] = True
+    ends = np.cumsum([len(own) for own in sent])
+    flags = [
+        np.packbits(own | np.unpackbits(np.frombuffer(twice, np.uint8), count=len(own)).astype(bool))
+        for own, twice in zip(np.split(found, ends[:-1]), table.column("twice").to_pylist())
+    ]
+    return pa.table([
+        table.column("bucket"), table.column("block"),
+        pa.array([bits.tobytes() for bits in flags], pa.binary()),
+        pa.array([b""] * len(sent), pa.binary()),
+        pa.array([len(own).to_bytes(8, "little") for own in sent], pa.binary()),
+    ], schema=_MESSAGE_ARROW)
 
 
 def _answers(table: pa.Table) -> np.ndarray:
@@ -179,9 +223,10 @@ def _answers(table: pa.Table) -> np.ndarray:
 class _Steps:
     """What is done to a block, in order: send the cover, send the starts, cut the text."""
 
-    def __init__(self, length: int, bucket_bits: int):
+    def __init__(self, length: int, total: int):
         self.length = length
-        self.bucket_bits = bucket_bits
+        self.bucket_bits = max(0, math.ceil(math.log2(max(1, total / BUCKET_BYTES))))
+        self.rest = rest_kind(total)
         # Lies in every string of ``length`` bytes that starts up to PERIOD - 1 bytes earlier.
         self.core = length - PERIOD + 1
 
@@ -190,10 +235,14 @@ class _Steps:
         # 32 bits beside the bucket: a chance match only adds starts to the main sort.
         return places, block.hashes(places, self.core) >> np.uint64(32 - self.bucket_bits)
 
+    def _start_keys(self, block: Block, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rest = block.hashes(starts, self.length, seed=2).astype(self.rest)
+        return block.hashes(starts, self.length), rest
+
     def send_cover(self, table: pa.Table) -> pa.Table:
         _, keys = self._cover_keys(Block(table))
         keys, counts = np.unique(keys, return_counts=True)
-        return _messages(table.column("block")[0].as_py(), keys, counts, self.bucket_bits, False)
+        return _messages(table.column("block")[0].as_py(), keys, None, counts > 1, self.bucket_bits)
 
     def send_starts(self, table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows or not answers.num_rows:
@@ -205,11 +254,12 @@ class _Steps:
         near = marked(len(block.data), np.maximum(places - PERIOD + 1, 0), places + 1)
         near &= block.inside(self.length)
         number = table.column("block")[0].as_py()
-        keys, counts = np.unique(block.hashes(np.flatnonzero(near), self.length), return_counts=True)
-        sent = _messages(number, keys, counts, self.bucket_bits, True)
+        keys, rest = self._start_keys(block, np.flatnonzero(near))
+        firsts, ranks = rank_pairs(keys, rest)
+        sent = _messages(number, keys[firsts], rest[firsts], np.bincount(ranks) > 1, self.bucket_bits)
         # The block's own note of its starts travels along, under a bucket of its own.
         steps = np.flatnonzero(np.diff(near, prepend=False, append=False)).astype(np.uint32)
-        note = {"bucket": -1 - number, "block": number, "keys": steps.tobytes(), "twice": b""}
+        note = {"bucket": -1 - number, "block": number, "keys": steps.tobytes(), "rest": b"", "twice": b""}
         return pa.concat_tables([sent, pa.Table.from_pylist([note], _MESSAGE_ARROW)])
 
     def cut(self, table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -219,8 +269,9 @@ class _Steps:
         note = [row["keys"] for row in answers.to_pylist() if row["bucket"] < 0]
         bounds = np.frombuffer(note[0], np.uint32).astype(np.int64) if note else np.zeros(0, np.int64)
         starts = np.flatnonzero(marked(len(block.data), bounds[::2], bounds[1::2]))
-        _, order = np.unique(block.hashes(starts, self.length), return_inverse=True)
-        starts = starts[_answers(answers)[order]] if len(starts) else starts
+        if len(starts):
+            _, ranks = rank_pairs(*self._start_keys(block, starts))
+            starts = starts[_answers(answers)[ranks]]
         gone = marked(len(block.data), starts, starts + self.length)
         data = np.frombuffer(block.data, np.uint8)
         rows = []
@@ -259,7 +310,7 @@ def remove_repeated_strings(
         raise ValueError(f"length must be at least {2 * PERIOD}")
     total = text_bytes(docs, text_col)
     blocks = max(1, math.ceil(total / BLOCK_BYTES))
-    steps = _Steps(length, max(0, math.ceil(math.log2(max(1, total / BUCKET_BYTES)))))
+    steps = _Steps(length, total)
     # With the text, since an id may be missing or shared by many rows.
     block = F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)).cast("int")
     texts = docs.select(
@@ -267,15 +318,15 @@ def remove_repeated_strings(
     )
     texts = texts.repartition("block")
 
-    def sort_buckets(sent: DataFrame, wide: bool) -> DataFrame:
-        return sent.groupBy("bucket").applyInArrow(_repeated(wide), _MESSAGE)
+    def sort_buckets(sent: DataFrame, kind: np.dtype | None) -> DataFrame:
+        return sent.groupBy("bucket").applyInArrow(lambda keys: find_repeated(keys, kind), _MESSAGE)
 
-    cover = sort_buckets(texts.groupBy("block").applyInArrow(lambda docs: steps.send_cover(docs), _MESSAGE), False)
+    cover = sort_buckets(texts.groupBy("block").applyInArrow(lambda docs: steps.send_cover(docs), _MESSAGE), None)
     starts = sort_buckets(
         texts.groupBy("block").cogroup(cover.groupBy("block")).applyInArrow(
             lambda docs, answers: steps.send_starts(docs, answers), _MESSAGE
         ),
-        True,
+        steps.rest,
     )
     kind = docs.schema[id_col].dataType.simpleString()
     result = f"id {kind}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -46,6 +47,31 @@ def test_repeated_strings(spark, monkeypatch, block_bytes):
     )
 
 
+def test_strings_whose_first_64_bits_clash():
+    firsts, ranks = repeated_text.rank_pairs(
+        np.array([7, 5, 7, 7, 5], np.uint64), np.array([2, 1, 1, 2, 1], np.uint8)
+    )
+    assert ranks.tolist() == [2, 0, 1, 2, 0]
+    assert len(firsts) == 3 and ranks[firsts].tolist() == [0, 1, 2]
+
+    # Two blocks share the keys 5 and 9, but only 9 with the same further bits.
+    sent = [
+        repeated_text._messages(block, np.array(keys, np.uint64), np.array(rest, np.uint8), np.array(twice), 0)
+        for block, keys, rest, twice in [
+            (0, [5, 9], [1, 4], [False, False]), (1, [3, 5, 5, 9], [0, 2, 3, 4], [True, False, False, False])
+        ]
+    ]
+    answers = repeated_text.find_repeated(pa.concat_tables(sent), np.dtype(np.uint8))
+    flags = [repeated_text._answers(answers.slice(i, 1)).tolist() for i in range(2)]
+    assert flags == [[False, True], [True, False, False, True]]
+
+
+@pytest.mark.parametrize("total", [0, 10**9, 10**11, 10**14])
+def test_hashes_grow_with_the_text(total):
+    bits = 64 + 8 * repeated_text.rest_kind(total).itemsize
+    assert total ** 2 / 2 / 2.0 ** bits < 1e-3
+
+
 def test_a_very_long_text(spark):
     rng = np.random.default_rng(0)
     own, shared = (rng.integers(97, 123, size).astype(np.uint8).tobytes().decode() for size in (12_000_000, 1000))
