@@ -227,6 +227,7 @@ def find_contamination(
     default). ``found`` has the number of words, the hit spans (in words, end
     exclusive) and the sorted ids of items with a window in the text. Null texts
     and items have no words. An item without an id is named by empty text.
+    Repeated rows are all returned. A task reads each text whole, however long.
     """
     rest = carry or [name for name in docs.columns if name != text_col]
     columns = [F.col(f"`{name}`") for name in rest] or [F.lit(None).cast("int").alias("none")]
@@ -256,7 +257,10 @@ def remove_contamination(
     max_coverage: float = MAX_COVERAGE,
     **settings,
 ) -> DataFrame:
-    """``docs`` without benchmark passages, and without documents that mostly consist of them."""
+    """``docs`` without benchmark passages, and without documents that mostly consist of them.
+
+    Null and empty texts, and texts without such passages, stay as they are.
+    """
     found = find_contamination(docs, benchmark, text_col, **settings)
     hit = F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     stay = found.where(hit <= max_coverage * F.col("found.n_words"))

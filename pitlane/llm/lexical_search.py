@@ -223,7 +223,7 @@ def search(
     document add less and less, and less in long documents. Equal scores are ranked by id.
     Documents that share no term with a query, or only terms that practically all documents
     hold, are left out. Null and empty texts have no terms. Rows that repeat an id
-    are documents, or queries, of their own.
+    are documents, or queries, of their own. Texts are read whole, however long.
     """
     spark = docs.sparkSession
     items = saved(

@@ -84,7 +84,8 @@ def drop_repeated_lines(
     """(document, n_lines, n_dropped, kept_text) for each row of ``docs``.
 
     ``document`` is a struct of all columns of the row; ``kept_text`` has its
-    remaining lines, and is empty for a null text.
+    remaining lines, and is empty for a null text. Rows that repeat an id and text are
+    all returned, with the same lines. A text may have any number of lines of any length.
     """
     bitmaps = dropped_line_bitmaps(docs, id_col, text_col, **settings)
     rows = docs.select(

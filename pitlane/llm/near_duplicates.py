@@ -178,7 +178,7 @@ def near_duplicate_groups(
     ``radius`` differing bits between fingerprints of ``shingle_words`` words. A null
     text counts as empty; empty texts share the zero fingerprint and so one group.
     Repeated rows are all returned. Rows without an id take part, but never name a
-    group unless all its rows lack one.
+    group unless all its rows lack one. All shingles of a text count, however long it is.
     """
     return _grouped(docs, id_col, text_col, **settings).select(
         F.col("id").alias(id_col), "fingerprint", "component_id"

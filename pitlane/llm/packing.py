@@ -244,7 +244,7 @@ def pack_documents(
     A document's tokens are followed by ``separator_id``; a null or empty text
     has just that one. ``start`` counts its tokens before the piece, ``offset``
     those before it in the sequence. ``token_ids`` holds little-endian 32-bit
-    numbers. Repeated rows are packed each time. Workers read ``tokenizer_path``
+    numbers. Repeated rows are packed each time. A text longer than a sequence is cut. Workers read ``tokenizer_path``
     too, for texts in other scripts.
     """
     kind = docs.schema[id_col].dataType

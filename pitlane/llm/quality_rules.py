@@ -119,7 +119,7 @@ def judge_documents(
     ``base_failed`` is the document's own verdict; ``kept`` also needs a host
     that isn't rejected. A null text has no words and so fails. Documents
     without a host are judged alone. Repeated rows count, and are returned,
-    each time.
+    each time. A task measures each text whole, however long.
     """
     rows = docs.select(
         F.struct(*(F.col(f"`{name}`") for name in carry or docs.columns)).alias("document"),

@@ -107,7 +107,8 @@ def scan_secrets(
 
     ``document`` is a struct of the columns in ``carry`` (all but the text by
     default). ``findings`` (rule, start, end) are sorted by start and then in the
-    order of ``rules``. A null text counts as empty. One run may write to a
+    order of ``rules``. A null text counts as empty. Repeated rows are all returned, though
+    their text is scanned once, and whole, however long. One run may write to a
     ledger at a time.
     """
     scan_unseen(docs, text_col, ledger_path, rules)

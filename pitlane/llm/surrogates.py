@@ -370,7 +370,8 @@ def replace_personal_data(
     """(document, text, replaced) for each row of ``docs``: its text with surrogates, and their number.
 
     ``document`` is a struct of the columns in ``carry`` (all but the text by
-    default). Null texts stay null. The same ``key`` gives the same surrogates,
+    default). Null texts stay null. Repeated rows are all returned, with equal texts. A task
+    reads each text whole, however long. The same ``key`` gives the same surrogates,
     except for those that had to be drawn again among other data.
     """
     rest = carry or [name for name in docs.columns if name != text_col]

@@ -97,6 +97,7 @@ def write_archives(
     Of equal payloads of at least ``min_shared_bytes`` the one with the smallest
     id is stored, and the others revisit it. A null payload is empty. Repeated
     rows of the stored page are stored each time, as are pages without an id.
+    A payload of any length is one record.
     """
     payload = F.coalesce(F.col(html_col).cast("binary"), F.lit(b""))
     rows = pages.select(

@@ -60,6 +60,11 @@ def test_rows_come_back_whole(docs, name):
     assert WHOLE_ROWS[name](docs.limit(0)).count() == 0
 
 
+def test_texts_without_benchmark_passages_stay(docs):
+    clean = decontamination.remove_contamination(docs, benchmark(docs).limit(0))
+    assert sorted(map(repr, map(tuple, clean.collect()))) == sorted(map(repr, table_rows()))
+
+
 @pytest.mark.parametrize("operator, id_col", [
     (repeated_text.remove_repeated_strings, "id"), (near_duplicates.near_duplicate_groups, "doc_id"),
 ])
