@@ -1,7 +1,8 @@
 """A training corpus from raw documents: filtered, deduplicated, decontaminated and packed.
 
 Each stage takes (spark, docs, source_dir) and returns a DataFrame. All but the
-last return the columns of ``docs``, with changed texts and fewer rows.
+last return the columns of ``docs``, with changed texts and fewer rows. Columns that
+a stage doesn't need may hold anything, nulls included. No documents give no sequences.
 """
 
 from __future__ import annotations
@@ -24,27 +25,36 @@ def with_text(docs: DataFrame, rows: DataFrame, text: str) -> DataFrame:
 
 
 def quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drops documents that fail the quality rules, or whose host does."""
+    """Drops documents that fail the quality rules, or whose host does.
+
+    Null and empty texts fail. Repeated rows stay or go together.
+    """
     return judge_documents(docs).where("kept").select("document.*")
 
 
 def lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drops lines that many documents repeat."""
+    """Drops lines that many documents repeat, except from the one with the largest id.
+
+    Rows without an id come before all others.
+    """
     return with_text(docs, drop_repeated_lines(docs), "kept_text")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates."""
+    """Keeps the document with the smallest id of each group of near-duplicates.
+
+    Rows that repeat both its id and its text stay with it.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Removes benchmark passages."""
+    """Removes benchmark passages, and documents that mostly consist of them."""
     return remove_contamination(docs, read_table(spark, source_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Packs the documents into training sequences."""
+    """Packs the documents, repeated rows included, into training sequences."""
     return pack_to_table(docs)
 
 

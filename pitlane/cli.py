@@ -32,17 +32,19 @@ from pitlane.plans import (
     pits,
     qualifying,
     quality,
+    race_phases,
     refresh,
     reports,
     seasons,
     standings,
+    strengths,
 )
 from pitlane.session import build_session
 from pitlane.streaming import laps as streams
 
 _MODULES = (
     careers, dominance, estimates, explore, ingest, laps, models, networks, pits, qualifying, quality,
-    refresh, reports, seasons, standings, streams,
+    race_phases, refresh, reports, seasons, standings, strengths, streams,
 )
 
 
