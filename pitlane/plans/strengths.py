@@ -18,12 +18,16 @@ import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitlane.plans.ingest import Tables
 from pitlane.plans.standings import entries, race_calendar
+from pitlane.session import new_work_dir
+from pitlane.sources.readers import read_parquet
+from pitlane.sources.sinks import write_parquet
 
 
 def race_entries(entries_df: DataFrame) -> DataFrame:
@@ -60,6 +64,29 @@ def meetings(numbered: DataFrame) -> DataFrame:
     )
 
 
+def as_vectors(met: DataFrame, size: int, scale: float) -> DataFrame:
+    """(label, times, features) of each of the ``meetings``: the first entrant less the second, times ``scale``.
+
+    Spark has no function that makes sparse vectors from columns. Stored as the fields that
+    they consist of, they are read back as vectors, and no row passes through Python.
+    """
+    one = F.lit(float(scale))
+    car_first = F.when(F.col("a_car") < F.col("b_car"), one).otherwise(-one)
+    same_car = F.col("a_car") == F.col("b_car")
+    fields = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(size).alias("size"),
+        F.when(same_car, F.array("a_driver", "b_driver")).otherwise(
+            F.array("a_driver", "b_driver", F.least("a_car", "b_car"), F.greatest("a_car", "b_car"))
+        ).alias("indices"),
+        F.when(same_car, F.array(one, -one)).otherwise(F.array(one, -one, car_first, -car_first)).alias("values"),
+    )
+    path = f"{new_work_dir(met.sparkSession, 'meetings')}/differences"
+    write_parquet(met.select("label", "times", fields.alias("features")), path)
+    schema = StructType().add("label", "double").add("times", "double").add("features", VectorUDT())
+    return read_parquet(met.sparkSession, path, schema)
+
+
 def driver_strengths(entries_df: DataFrame) -> DataFrame:
     """(driver_id, races, strength) for every driver with an entry.
 
@@ -88,19 +115,11 @@ def driver_strengths(entries_df: DataFrame) -> DataFrame:
     # the weight 1, and the fit doesn't stop early where only the penalty decides.
     # It runs until nothing improves, which Spark logs as a failed line search.
     scale = math.sqrt(total)
-    size = len(drivers) + len(cars)
-
-    @F.udf(VectorUDT())
-    def difference(a_driver, a_car, b_driver, b_car):
-        values = {a_driver: scale, b_driver: -scale}
-        if a_car != b_car:
-            values |= {a_car: scale, b_car: -scale}
-        return SparseVector(size, values)
-
+    differences = as_vectors(met, len(drivers) + len(cars), scale)
     fit = LogisticRegression(
         weightCol="times", regParam=1.0, fitIntercept=False, standardization=False,
         family="binomial", tol=1e-15, maxIter=10_000,
-    ).fit(met.select("label", "times", difference("a_driver", "a_car", "b_driver", "b_car").alias("features")))
+    ).fit(differences)
     logs = fit.coefficients.toArray()[:len(drivers)] * scale
     strengths = spark.createDataFrame(
         [(name, math.exp(log)) for name, log in zip(drivers, logs.tolist())], "name string, strength double"

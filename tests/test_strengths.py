@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from pitlane.plans.strengths import driver_strengths
+from pitlane.plans.strengths import as_vectors, driver_strengths
 
 SCHEMA = "result_id long, race_id long, race_year int, driver_id long, constructor_id long, position_order int"
 
@@ -74,3 +74,15 @@ def test_drivers_without_rivals(spark):
     assert strengths(spark, []) == {}
     alone = strengths(spark, [(1, 1, 2000, 7, 1, 1), (2, 2, 2000, 8, None, None), (3, 2, 2000, None, 1, 1)])
     assert {d: (r.races, r.strength) for d, r in alone.items()} == {7: (1, 1.0), 8: (1, 1.0)}
+
+
+def test_meetings_become_vectors_without_python(spark, capsys):
+    met = spark.createDataFrame(
+        [(0, 5, 1, 4, 1.0, 2.0), (0, 4, 2, 4, 0.0, 1.0)],
+        "a_driver int, a_car int, b_driver int, b_car int, label double, times double",
+    )
+    vectors = as_vectors(met, 6, 3.0)
+    got = {r.label: (r.times, r.features.toArray().tolist()) for r in vectors.collect()}
+    assert got == {1.0: (2.0, [3, -3, 0, 0, -3, 3]), 0.0: (1.0, [3, 0, -3, 0, 0, 0])}
+    vectors.explain()
+    assert "Python" not in capsys.readouterr().out
