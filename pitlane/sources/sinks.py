@@ -4,13 +4,25 @@ Writes are whole-table replacements by default, as in the batch refreshes
 this library runs. A partitioned write first rebalances rows on the partition
 column, so each folder gets a few files instead of one per task, while
 adaptive execution still splits a partition value that holds many rows.
+
+On a local or mounted disk, Hadoop starts up to six processes for each file it
+makes. A table with a folder per race then takes far longer to write than its
+rows need, so there tasks write the files of such a table with Arrow.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
+import shutil
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DateType, IntegralType, NumericType, StringType, TimestampNTZType
 
 
 def write_parquet(
@@ -26,6 +38,11 @@ def write_parquet(
     ``append``. With ``partition_by`` one folder is written per value.
     """
     columns = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+    if mode == "overwrite" and len(columns) == 1 and _fits_arrow(df, columns[0]):
+        folder = _disk_folder(df, path)
+        if folder:
+            _replace_with_folders(df, path, folder, columns[0])
+            return
     writer_df = _rebalanced(df, columns) if columns else df
     writer = writer_df.write.mode(mode)
     if columns:
@@ -44,6 +61,84 @@ def _rebalanced(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.hint("rebalance", shuffle_partitions, *columns)
 
 
+def _fits_arrow(df: DataFrame, column: str) -> bool:
+    """Whether Spark reads the same values from files and folder names that Arrow and Python write."""
+    plain = (NumericType, StringType, DateType, TimestampNTZType)
+    return isinstance(df.schema[column].dataType, IntegralType) and all(
+        isinstance(field.dataType, plain) for field in df.schema
+    )
+
+
+def _disk_folder(df: DataFrame, path: str) -> str | None:
+    """``path`` as the operating system knows it, or None if it isn't on a local or mounted disk."""
+    context = df.sparkSession.sparkContext
+    named = context._jvm.org.apache.hadoop.fs.Path(path)
+    files = named.getFileSystem(context._jsc.hadoopConfiguration())
+    return files.makeQualified(named).toUri().getPath() if files.getScheme() == "file" else None
+
+
+def _replace_with_folders(df: DataFrame, path: str, folder: str, column: str) -> None:
+    """Replace the table at ``path`` with one folder per value of ``column``.
+
+    Each attempt of a task writes to a folder of its own beside the table. Once all
+    tasks are done, the old table goes and the files of successful attempts move in,
+    so a failed write leaves the old table as it was.
+    """
+    draft = os.path.join(os.path.dirname(folder), f"_{os.path.basename(folder)}-{uuid.uuid4().hex}")
+    try:
+        sorted_rows = _rebalanced(df, [column]).sortWithinPartitions(column)
+        attempts = sorted_rows.mapInArrow(_folder_writer(draft, column), "attempt string").collect()
+        (
+            df.limit(0).write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            .partitionBy(column).parquet(path)
+        )
+        for (attempt,) in attempts:
+            _move_into(attempt, folder)
+        open(f"{folder}/_SUCCESS", "w").close()
+    finally:
+        shutil.rmtree(draft, ignore_errors=True)
+
+
+def _folder_writer(draft: str, column: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Writes rows sorted by ``column`` as one file per value; returns the folder that holds them."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        attempt = f"{draft}/{TaskContext.get().taskAttemptId()}"
+        name = f"part-{uuid.uuid4().hex}.snappy.parquet"
+        current, file = None, None
+        for batch in batches:
+            runs = pc.run_end_encode(batch.column(column))
+            rows = batch.drop_columns([column])
+            start = 0
+            for value, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+                if file is None or value != current:
+                    if file is not None:
+                        file.close()
+                    current = value
+                    at = f"{attempt}/{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+                    os.makedirs(at)
+                    file = pq.ParquetWriter(f"{at}/{name}", rows.schema, use_dictionary=False, store_schema=False)
+                file.write_batch(rows.slice(start, end - start))
+                start = end
+        if file is not None:
+            file.close()
+            yield pa.RecordBatch.from_pydict({"attempt": [attempt]})
+
+    return write
+
+
+def _move_into(source: str, target: str) -> None:
+    """Move what is in ``source`` to ``target``; folders that are there already take in the files."""
+    for entry in os.scandir(source):
+        at = f"{target}/{entry.name}"
+        if entry.is_dir() and os.path.isdir(at):
+            _move_into(entry.path, at)
+        else:
+            os.rename(entry.path, at)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: str | Sequence[str]) -> None:
     """Replace only the partitions present in ``df``; leave all others alone.
 

@@ -1,5 +1,7 @@
 """Readers and writers: raw file layouts, permissive reads and table replacement rules."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +92,31 @@ def test_overwrite_replaces_every_partition(spark, tmp_path):
     assert [r.k for r in read_parquet(spark, path).collect()] == [2]
 
 
+def test_folders_hold_all_rows_of_their_value(spark, tmp_path):
+    path = str(tmp_path / "t")
+    df = spark.range(30_000).selectExpr(
+        "nullif(id % 300, 7) - 5 as k", "if(id % 3 = 0, null, string(id)) as v", "float(id / 2) as f",
+        "timestamp_ntz'2020-02-03 04:05:06.789' as at", "date'1960-02-03' as day",
+    )
+    write_parquet(df, path, partition_by="k")
+    got = read_parquet(spark, path, df.select("v", "f", "at", "day", "k").schema).select(df.columns)
+    assert got.exceptAll(df).count() == 0 and got.count() == 30_000
+    folders = [name for name in os.listdir(path) if name.startswith("k=")]
+    assert len(folders) == 300 and "k=__HIVE_DEFAULT_PARTITION__" in folders and "k=-5" in folders
+    assert all(len(os.listdir(f"{path}/{name}")) == 1 for name in folders)
+    assert os.listdir(tmp_path) == ["t"]
+
+
+def test_failed_write_leaves_old_folders(spark, tmp_path):
+    path = str(tmp_path / "t")
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k INT, v STRING")
+    write_parquet(df, path, partition_by="k")
+    with pytest.raises(Exception, match="unreadable"):
+        write_parquet(df.selectExpr("k", "if(k = 2, raise_error('unreadable'), v) as v"), path, partition_by="k")
+    assert sorted(r.k for r in read_parquet(spark, path).collect()) == [1, 2]
+    assert os.listdir(tmp_path) == ["t"]
+
+
 def test_replace_partitions_leaves_others(spark, tmp_path):
     path = str(tmp_path / "t")
     write_parquet(spark.createDataFrame([(1, "a"), (2, "b")], "k INT, v STRING"), path,
