@@ -117,6 +117,24 @@ def test_failed_write_leaves_old_folders(spark, tmp_path):
     assert os.listdir(tmp_path) == ["t"]
 
 
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
+    path = str(tmp_path / "t")
+    write_parquet(spark.range(200).selectExpr("id as k", "id as v"), path, partition_by="k")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "10000")
+    spark.sparkContext.setJobGroup("listing", "list the folders of a table")
+    try:
+        read_parquet(spark, path)
+        assert spark.conf.get(setting) == "10000"
+    finally:
+        spark.conf.set(setting, before)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = spark.sparkContext.statusTracker()
+    stages = [s for job in jobs.getJobIdsForGroup("listing") for s in jobs.getJobInfo(job).stageIds]
+    assert stages and max(jobs.getStageInfo(s).numTasks for s in stages) <= 64
+
+
 def test_replace_partitions_leaves_others(spark, tmp_path):
     path = str(tmp_path / "t")
     write_parquet(spark.createDataFrame([(1, "a"), (2, "b")], "k INT, v STRING"), path,
