@@ -12,15 +12,16 @@ rows need, so there tasks write the files of such a table with Arrow.
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, IntegralType, NumericType, StringType, TimestampNTZType
 
@@ -74,39 +75,61 @@ def _disk_folder(df: DataFrame, path: str) -> str | None:
     context = df.sparkSession.sparkContext
     named = context._jvm.org.apache.hadoop.fs.Path(path)
     files = named.getFileSystem(context._jsc.hadoopConfiguration())
-    return files.makeQualified(named).toUri().getPath() if files.getScheme() == "file" else None
+    if files.getScheme() != "file":
+        return None
+    return os.path.realpath(files.makeQualified(named).toUri().getPath())
 
 
 def _replace_with_folders(df: DataFrame, path: str, folder: str, column: str) -> None:
     """Replace the table at ``path`` with one folder per value of ``column``.
 
-    Each attempt of a task writes to a folder of its own beside the table. Once all
-    tasks are done, the old table goes and the files of successful attempts move in,
+    The new table is built beside the old one and takes its place in one step,
     so a failed write leaves the old table as it was.
     """
-    draft = os.path.join(os.path.dirname(folder), f"_{os.path.basename(folder)}-{uuid.uuid4().hex}")
-    try:
-        sorted_rows = _rebalanced(df, [column]).sortWithinPartitions(column)
-        attempts = sorted_rows.mapInArrow(_folder_writer(draft, column), "attempt string").collect()
+    with _drafted(df, folder, column) as table:
         (
             df.limit(0).write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
             .partitionBy(column).parquet(path)
         )
-        for (attempt,) in attempts:
-            _move_into(attempt, folder)
-        open(f"{folder}/_SUCCESS", "w").close()
+        os.rename(table, folder)
+    open(f"{folder}/_SUCCESS", "w").close()
+
+
+@contextmanager
+def _drafted(df: DataFrame, folder: str, column: str) -> Iterator[str]:
+    """``df`` written beside ``folder`` with one folder per value of ``column``, until this is closed.
+
+    All tasks write to the same folders, and each attempt of a task notes that it began.
+    Files of attempts that didn't end well are removed once no attempt can add any.
+    """
+    draft = os.path.join(os.path.dirname(folder), f"_{os.path.basename(folder)}-{uuid.uuid4().hex}")
+    written, table, attempts = f"{draft}/written", f"{draft}/table", f"{draft}/attempts"
+    try:
+        os.makedirs(written)
+        os.mkdir(attempts)
+        sorted_rows = _rebalanced(df, [column]).sortWithinPartitions(column)
+        ended = sorted_rows.mapInArrow(_folder_writer(written, attempts, column), "attempt string").collect()
+        os.rename(written, table)
+        failed = set(os.listdir(attempts)) - {attempt for (attempt,) in ended}
+        if failed:
+            for file in glob.iglob(f"{glob.escape(table)}/*/*"):
+                if os.path.basename(file).removeprefix("part-").split(".")[0] in failed:
+                    os.remove(file)
+        yield table
     finally:
         shutil.rmtree(draft, ignore_errors=True)
 
 
-def _folder_writer(draft: str, column: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Writes rows sorted by ``column`` as one file per value; returns the folder that holds them."""
+def _folder_writer(
+    written: str, attempts: str, column: str
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Writes rows sorted by ``column`` as one file per value; returns the attempt that wrote them."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        attempt = f"{draft}/{TaskContext.get().taskAttemptId()}"
-        name = f"part-{uuid.uuid4().hex}.snappy.parquet"
+        attempt = uuid.uuid4().hex
+        open(f"{attempts}/{attempt}", "w").close()
         current, file = None, None
         for batch in batches:
             runs = pc.run_end_encode(batch.column(column))
@@ -117,28 +140,20 @@ def _folder_writer(draft: str, column: str) -> Callable[[Iterator[pa.RecordBatch
                     if file is not None:
                         file.close()
                     current = value
-                    at = f"{attempt}/{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
-                    os.makedirs(at)
-                    file = pq.ParquetWriter(f"{at}/{name}", rows.schema, use_dictionary=False, store_schema=False)
+                    at = f"{written}/{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+                    with suppress(FileExistsError):
+                        os.mkdir(at)
+                    name = f"{at}/part-{attempt}.snappy.parquet"
+                    file = pq.ParquetWriter(name, rows.schema, use_dictionary=False, store_schema=False)
                 file.write_batch(rows.slice(start, end - start))
                 start = end
         if file is not None:
             file.close()
-            yield pa.RecordBatch.from_pydict({"attempt": [attempt]})
+        yield pa.RecordBatch.from_pydict({"attempt": [attempt]})
 
     return write
 
 
-def _move_into(source: str, target: str) -> None:
-    """Move what is in ``source`` to ``target``; folders that are there already take in the files."""
-    for entry in os.scandir(source):
-        at = f"{target}/{entry.name}"
-        if entry.is_dir() and os.path.isdir(at):
-            _move_into(entry.path, at)
-        else:
-            os.rename(entry.path, at)
-
-
 def replace_partitions(df: DataFrame, path: str, partition_by: str | Sequence[str]) -> None:
     """Replace only the partitions present in ``df``; leave all others alone.
 

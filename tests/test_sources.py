@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitlane.plans import ingest
-from pitlane.sources import read_csv, read_json, read_parquet, schemas
+from pitlane.sources import read_csv, read_json, read_parquet, schemas, sinks
 from pitlane.sources.sinks import replace_partitions, write_parquet
 from tests.helpers import data_dir
 
@@ -135,6 +135,27 @@ def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
     assert stages and max(jobs.getStageInfo(s).numTasks for s in stages) <= 64
 
 
+def test_files_of_failed_attempts_are_left_out(spark, tmp_path):
+    path = str(tmp_path / "t")
+    writer = sinks._folder_writer
+
+    def once_more(written, attempts, column):
+        write = writer(written, attempts, column)
+
+        def twice(batches):
+            rows = list(batches)
+            list(write(iter(rows)))  # Made up for the test: an attempt whose end nobody hears of.
+            yield from write(iter(rows))
+
+        return twice
+
+    df = spark.range(40).selectExpr("id % 4 as k", "id as v")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sinks, "_folder_writer", once_more)
+        write_parquet(df, path, partition_by="k")
+    assert sorted(r.v for r in read_parquet(spark, path).collect()) == list(range(40))
+
+
 def test_replace_partitions_leaves_others(spark, tmp_path):
     path = str(tmp_path / "t")
     write_parquet(spark.createDataFrame([(1, "a"), (2, "b")], "k INT, v STRING"), path,
