@@ -12,12 +12,14 @@ rows need, so there tasks write the files of such a table with Arrow.
 
 from __future__ import annotations
 
+import errno
 import glob
 import os
 import shutil
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, suppress
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,6 +27,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, IntegralType, NumericType, StringType, TimestampNTZType
 
+from pitlane.sources.readers import read_parquet
+
 
 def write_parquet(
     df: DataFrame,
@@ -157,10 +161,22 @@ def _folder_writer(
 def replace_partitions(df: DataFrame, path: str, partition_by: str | Sequence[str]) -> None:
     """Replace only the partitions present in ``df``; leave all others alone.
 
-    Uses dynamic partition overwrite, so writing the same rows twice gives the
-    same table.
+    Writing the same rows twice gives the same table. Partitions that the table
+    has already are replaced by Spark's dynamic partition overwrite.
     """
     columns = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+    folder = _disk_folder(df, path) if len(columns) == 1 and _fits_arrow(df, columns[0]) else None
+    if not folder:
+        _overwrite_partitions(df, path, columns)
+        return
+    with _drafted(df, folder, columns[0]) as table:
+        os.makedirs(folder, exist_ok=True)
+        if not _move_new_folders(table, folder):
+            known = read_parquet(df.sparkSession, f"file://{quote(table)}", df.schema).select(df.columns)
+            _overwrite_partitions(known, path, columns)
+
+
+def _overwrite_partitions(df: DataFrame, path: str, columns: list[str]) -> None:
     (
         _rebalanced(df, columns)
         .write.mode("overwrite")
@@ -168,3 +184,16 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str | Sequence[st
         .partitionBy(*columns)
         .parquet(path)
     )
+
+
+def _move_new_folders(source: str, target: str) -> bool:
+    """Move the folders that ``target`` doesn't have yet; returns whether these were all."""
+    moved_all = True
+    for entry in list(os.scandir(source)):
+        try:
+            os.rename(entry.path, f"{target}/{entry.name}")
+        except OSError as error:
+            if error.errno not in (errno.ENOTEMPTY, errno.EEXIST):
+                raise
+            moved_all = False
+    return moved_all

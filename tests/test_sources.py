@@ -156,6 +156,23 @@ def test_files_of_failed_attempts_are_left_out(spark, tmp_path):
     assert sorted(r.v for r in read_parquet(spark, path).collect()) == list(range(40))
 
 
+def test_new_partitions_are_moved_in_and_known_ones_replaced(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "t")
+    overwritten, overwrite = [], sinks._overwrite_partitions
+
+    def noted(df, *args):
+        overwritten.append(sorted(r.k for r in df.collect()))
+        overwrite(df, *args)
+
+    monkeypatch.setattr(sinks, "_overwrite_partitions", noted)
+    rows = lambda: sorted(tuple(r) for r in read_parquet(spark, path).select("k", "v").collect())
+    replace_partitions(spark.createDataFrame([(1, "a"), (2, "b")], "k INT, v STRING"), path, "k")
+    assert overwritten == [] and rows() == [(1, "a"), (2, "b")]
+    replace_partitions(spark.createDataFrame([(2, "c"), (3, "d")], "k INT, v STRING"), path, "k")
+    assert overwritten == [[2]] and rows() == [(1, "a"), (2, "c"), (3, "d")]
+    assert os.listdir(tmp_path) == ["t"]
+
+
 def test_replace_partitions_leaves_others(spark, tmp_path):
     path = str(tmp_path / "t")
     write_parquet(spark.createDataFrame([(1, "a"), (2, "b")], "k INT, v STRING"), path,
