@@ -67,6 +67,13 @@ def test_race_partition_read_opens_one_folder(spark, tmp_path):
     assert files and all("/results/race_id=7/" in name for name in files)
 
 
+def test_loaded_results_are_read_back_without_a_list_of_folders(spark, capsys, tmp_path):
+    raw = parquet_layout(data_dir("sf0.001"))["results"]
+    text = plan_text(ingest(spark, "results", raw, str(tmp_path / "processed")), capsys)
+    scanned = re.search(r"Scan parquet.*?Output \[\d+\]: \[(.*?)\]\n", text, re.S).group(1)
+    assert "file_path#" in scanned and "race_id#" not in scanned
+
+
 def test_classification_over_the_lake_prunes_results_partitions(spark, capsys, tmp_path):
     from pitlane.plans.ingest import ingest_all
 

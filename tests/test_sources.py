@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitlane.plans import ingest
-from pitlane.sources import read_csv, read_json, read_parquet, schemas, sinks
+from pitlane.sources import read_csv, read_json, read_parquet, readers, schemas, sinks
 from pitlane.sources.sinks import replace_partitions, write_parquet
 from tests.helpers import data_dir
 
@@ -230,3 +230,13 @@ def test_processed_tables_have_declared_names_and_types(spark, tmp_path):
         for df in (conformed, written):
             assert df.columns == list(spec.order), name
             assert {c: t for c, t in df.dtypes} == declared, name
+
+
+def test_whole_tables_are_read_like_pruned_ones(spark, tmp_path):
+    path = str(tmp_path / "a = b" / "t")
+    df = spark.range(40).selectExpr("nullif(id % 8, 3) - 2 as k", "id as v")
+    write_parquet(df, path, partition_by="k")
+    got = readers.read_all_folders(spark, path, df.select("v", "k").schema, "k")
+    assert got.schema == read_parquet(spark, path, got.schema).schema
+    rows = lambda table: sorted((r.v, r.k) for r in table.collect())
+    assert rows(got) == rows(read_parquet(spark, path, got.schema)) == rows(df)
