@@ -6,6 +6,7 @@ import pytest
 
 from pitlane.plans import explore, laps, quality, refresh, reports, standings
 from pitlane.plans.ingest import ingest, parquet_layout
+from pitlane.sources import readers
 from tests.helpers import data_dir, normalise, spark_rows
 
 
@@ -67,7 +68,8 @@ def test_race_partition_read_opens_one_folder(spark, tmp_path):
     assert files and all("/results/race_id=7/" in name for name in files)
 
 
-def test_loaded_results_are_read_back_without_a_list_of_folders(spark, capsys, tmp_path):
+def test_loaded_results_are_read_back_without_a_list_of_folders(spark, capsys, tmp_path, monkeypatch):
+    monkeypatch.setattr(readers, "disk_folder", lambda spark, path: None)
     raw = parquet_layout(data_dir("sf0.001"))["results"]
     text = plan_text(ingest(spark, "results", raw, str(tmp_path / "processed")), capsys)
     scanned = re.search(r"Scan parquet.*?Output \[\d+\]: \[(.*?)\]\n", text, re.S).group(1)

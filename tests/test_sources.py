@@ -232,10 +232,13 @@ def test_processed_tables_have_declared_names_and_types(spark, tmp_path):
             assert {c: t for c, t in df.dtypes} == declared, name
 
 
-def test_whole_tables_are_read_like_pruned_ones(spark, tmp_path):
+@pytest.mark.parametrize("on_disk", [True, False])
+def test_whole_tables_are_read_like_pruned_ones(spark, tmp_path, monkeypatch, on_disk):
     path = str(tmp_path / "a = b" / "t")
     df = spark.range(40).selectExpr("nullif(id % 8, 3) - 2 as k", "id as v")
     write_parquet(df, path, partition_by="k")
+    if not on_disk:
+        monkeypatch.setattr(readers, "disk_folder", lambda spark, path: None)
     got = readers.read_all_folders(spark, path, df.select("v", "k").schema, "k")
     assert got.schema == read_parquet(spark, path, got.schema).schema
     rows = lambda table: sorted((r.v, r.k) for r in table.collect())
